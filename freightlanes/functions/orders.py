@@ -20,7 +20,8 @@ STANDARD_PACKAGES = [
 OTHER_KIND = "other"
 PACKAGE_KINDS = [name for name, _ in STANDARD_PACKAGES] + [OTHER_KIND]
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _col(c) -> Column:
@@ -36,20 +37,20 @@ def package_count(packages="packages") -> Column:
 def order_weight(packages="packages") -> Column:
     """Sum of the package weights of an order; a NULL weight adds 0."""
     return F.coalesce(
-        F.aggregate(_col(packages), _ZERO, lambda acc, p: acc + F.coalesce(p["weight"], _ZERO)),
-        _ZERO,
+        F.aggregate(_col(packages), _zero(), lambda acc, p: acc + F.coalesce(p["weight"], _zero())),
+        _zero(),
     )
 
 
 def package_volume(p: Column) -> Column:
     """x * y * z of one package; 0 when a size is NULL."""
-    return F.coalesce(p["x"] * p["y"] * p["z"], _ZERO)
+    return F.coalesce(p["x"] * p["y"] * p["z"], _zero())
 
 
 def order_volume(packages="packages") -> Column:
     """Sum of the package volumes of an order."""
     return F.coalesce(
-        F.aggregate(_col(packages), _ZERO, lambda acc, p: acc + package_volume(p)), _ZERO
+        F.aggregate(_col(packages), _zero(), lambda acc, p: acc + package_volume(p)), _zero()
     )
 
 

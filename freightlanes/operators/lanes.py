@@ -23,7 +23,8 @@ from freightlanes.functions.orders import (
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
 
-ONE = F.lit(1).cast("bigint")
+def _one():
+    return F.lit(1).cast("bigint")
 
 
 def _by_lane(routed: DataFrame, *aggs) -> DataFrame:
@@ -59,7 +60,7 @@ def lanes_from_routed(routed: DataFrame, weight: str = "weight") -> DataFrame:
 def lane_order_counts(ds: Dataset) -> DataFrame:
     """Orders and packages each way per lane."""
     routed = route_measures(
-        ds.shipments, ds.lookup, {"n": ONE, "packages_n": package_count().cast("bigint")}
+        ds.shipments, ds.lookup, {"n": _one(), "packages_n": package_count().cast("bigint")}
     )
     return _by_lane(
         routed,
@@ -104,7 +105,7 @@ def lane_package_mix(ds: Dataset) -> DataFrame:
 
 def one_way_lanes(ds: Dataset) -> DataFrame:
     """Inter-region lanes whose orders all go one way."""
-    routed = route_measures(ds.shipments, ds.lookup, {"n": ONE, "weight": order_weight()})
+    routed = route_measures(ds.shipments, ds.lookup, {"n": _one(), "weight": order_weight()})
     per_lane = _by_lane(
         routed,
         F.sum(L.forward_part(F.col("n"))).alias("fn"),

@@ -22,8 +22,12 @@ from freightlanes.functions.orders import (
 from freightlanes.operators.routing import attach_regions
 from freightlanes.schema import ORDER_COLUMNS, Dataset
 
-ONE = F.lit(1).cast("bigint")
-ZERO = F.lit(0).cast("bigint")
+def _one():
+    return F.lit(1).cast("bigint")
+
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def order_weights(shipments: DataFrame) -> DataFrame:
@@ -61,14 +65,14 @@ def unknown_locations(ds: Dataset) -> DataFrame:
 def location_end_counts(shipments: DataFrame, with_weight: bool = False) -> DataFrame:
     """Per code seen as origin or destination: orders (and weight) sent and
     received.  An order from a code to itself counts in both."""
-    w = order_weight() if with_weight else ZERO
+    w = order_weight() if with_weight else _zero()
     sent = shipments.select(
         F.col("origin").alias("location"),
-        ONE.alias("s"), w.alias("ws"), ZERO.alias("r"), ZERO.alias("wr"),
+        _one().alias("s"), w.alias("ws"), _zero().alias("r"), _zero().alias("wr"),
     )
     received = shipments.select(
         F.col("destination").alias("location"),
-        ZERO.alias("s"), ZERO.alias("ws"), ONE.alias("r"), w.alias("wr"),
+        _zero().alias("s"), _zero().alias("ws"), _one().alias("r"), w.alias("wr"),
     )
     aggs = [F.sum("s").alias("n_sent"), F.sum("r").alias("n_received")]
     if with_weight:

@@ -13,7 +13,8 @@ from freightlanes.functions.orders import order_weight
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
 
-ONE = F.lit(1).cast("bigint")
+def _one():
+    return F.lit(1).cast("bigint")
 
 
 def _routes(ds: Dataset, **measures) -> DataFrame:
@@ -54,7 +55,7 @@ def region_flows(ds: Dataset) -> DataFrame:
 def region_degree(ds: Dataset) -> DataFrame:
     """Per region: distinct other regions it sends to, receives from, and
     trades with in either direction."""
-    routes = _routes(ds, n=ONE)
+    routes = _routes(ds, n=_one())
     inter = F.col("origin_region") != F.col("dest_region")
     ends = routes.select(
         F.col("origin_region").alias("region"),
@@ -110,8 +111,8 @@ def duration_by_route(ds: Dataset) -> DataFrame:
     d = F.col("duration")
     routes = _routes(
         ds,
-        n_orders=ONE,
-        n_with_duration=F.when(d.isNotNull(), ONE).otherwise(F.lit(0).cast("bigint")),
+        n_orders=_one(),
+        n_with_duration=F.when(d.isNotNull(), _one()).otherwise(F.lit(0).cast("bigint")),
         sum_duration=F.coalesce(d, F.lit(0).cast("bigint")),
         weight=order_weight(),
     )
@@ -129,7 +130,7 @@ def duration_by_route(ds: Dataset) -> DataFrame:
 def traffic_rollup(ds: Dataset) -> DataFrame:
     """Orders and weight per route, per origin region and overall, as one
     ROLLUP over the route aggregate."""
-    routes = _routes(ds, n_orders=ONE, weight=order_weight())
+    routes = _routes(ds, n_orders=_one(), weight=order_weight())
     rolled = routes.rollup("origin_region", "dest_region").agg(
         F.sum("n_orders").cast("bigint").alias("n_orders"),
         F.sum("weight").cast("bigint").alias("weight"),
@@ -179,7 +180,7 @@ def route_matrix_wide(ds: Dataset) -> DataFrame:
 def approx_distinct_destinations(ds: Dataset, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct destination codes reached from each origin
     region, with HyperLogLog++ (relative standard deviation ``rsd``)."""
-    routed = route_measures(ds.shipments, ds.lookup, {"n": ONE})
+    routed = route_measures(ds.shipments, ds.lookup, {"n": _one()})
     return routed.groupBy("origin_region").agg(
         F.approx_count_distinct("destination", rsd).cast("bigint").alias("n_destinations")
     )

@@ -119,7 +119,8 @@ def intra_region_traffic(lanes: DataFrame) -> DataFrame:
     )
 
 
-_BUSIEST_FIRST = [F.desc("total_weight"), F.asc("region_a"), F.asc("region_b")]
+def _busiest_first():
+    return [F.desc("total_weight"), F.asc("region_a"), F.asc("region_b")]
 
 
 def ranked_lanes(lanes: DataFrame) -> DataFrame:
@@ -127,13 +128,13 @@ def ranked_lanes(lanes: DataFrame) -> DataFrame:
 
     The window has no partition key; the input is bounded by the number of
     region pairs, so one task ranks it."""
-    w = Window.orderBy(*_BUSIEST_FIRST)
+    w = Window.orderBy(*_busiest_first())
     return lane_totals(lanes).withColumn("rank", F.row_number().over(w))
 
 
 def cumulative_lane_share(lanes: DataFrame) -> DataFrame:
     """Running total and share of all inter-region weight, busiest first."""
-    w = Window.orderBy(*_BUSIEST_FIRST)
+    w = Window.orderBy(*_busiest_first())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = lane_totals(lanes)
     grand = totals.agg(F.sum("total_weight").alias("_grand"))
