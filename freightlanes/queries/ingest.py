@@ -1,0 +1,102 @@
+"""Queries over raw order lines, and whole jobs that store results.
+
+Jobs that write (ingest, export, results) do so below the session's shared
+checkpoint folder (``spark.checkpoint.dir``), in a fresh folder per call,
+and return what they stored, read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from freightlanes.operators import lanes as lane_ops
+from freightlanes.operators import quality
+from freightlanes.operators.lookup import region_lookup
+from freightlanes.operators.summary import dataset_summary, summary_lines
+from freightlanes.plans import jobs
+from freightlanes.schema import LOCATIONS, ORDER_LINES, REGIONS
+from freightlanes.session import scratch_path
+from freightlanes.sources import results, text
+from freightlanes.sources.ingest import write_ingested
+from freightlanes.sources.tables import load_dataset, table_path
+
+
+def _order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed order lines, read with their declared schema."""
+    return spark.read.schema(ORDER_LINES).parquet(table_path(root, "order_lines"))
+
+
+def _locations(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(LOCATIONS).parquet(table_path(root, "locations"))
+
+
+def _regions(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(REGIONS).parquet(table_path(root, "regions"))
+
+
+def ingest_order_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the order lines, store typed orders and the quarantine, and
+    return the stored typed orders."""
+    out = scratch_path(spark, "ingest")
+    write_ingested(_order_lines(spark, root), f"{out}/orders", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/orders")
+
+
+def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Store the quarantine of bad lines and unknown locations and return it."""
+    rejects = quality.rejected_orders(_order_lines(spark, root), region_lookup(_locations(spark, root)))
+    out = scratch_path(spark, "rejected-orders")
+    rejects.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def file_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.file_ingest_audit(_order_lines(spark, root), region_lookup(_locations(spark, root)))
+
+
+def summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the count job and return the four stored lines."""
+    store = scratch_path(spark, "results")
+    rid = jobs.summary_job(_regions(spark, root), _locations(spark, root), _order_lines(spark, root), store)
+    return results.read_result(spark, store, rid)
+
+
+def lane_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the lane job and return its four stored reports."""
+    store = scratch_path(spark, "results")
+    rid = jobs.lane_report_job(_locations(spark, root), _order_lines(spark, root), store)
+    return results.read_result(spark, store, f"{rid}/reports")
+
+
+def write_result(spark: SparkSession, root: str) -> DataFrame:
+    """Store the lane balance under a new result id and read it back."""
+    ds = load_dataset(spark, root, with_order_lines=False)
+    store = scratch_path(spark, "results")
+    rid = results.new_result_id()
+    results.write_result(lane_ops.lane_balance(ds), store, rid)
+    return results.read_result(spark, store, rid)
+
+
+def read_result(spark: SparkSession, root: str) -> DataFrame:
+    """Store the dataset summary lines as a result and load that result."""
+    ds = load_dataset(spark, root, with_order_lines=False)
+    store = scratch_path(spark, "results")
+    rid = results.new_result_id()
+    lines = summary_lines(dataset_summary(ds.regions, ds.locations, ds.shipments))
+    results.write_result(lines.coalesce(1), store, rid)
+    return results.read_result(spark, store, rid)
+
+
+def export_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write the dataset in the text format and return the written lines."""
+    ds = load_dataset(spark, root, with_order_lines=False)
+    return text.export_dataset(ds, scratch_path(spark, "dataset"))
+
+
+def custom_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Apply :func:`freightlanes.plans.jobs.weight_by_duration` as a user analysis, store its
+    output and return the stored rows."""
+    ds = load_dataset(spark, root, with_order_lines=False)
+    store = scratch_path(spark, "results")
+    rid = jobs.custom_analysis(ds, jobs.weight_by_duration, store)
+    return results.read_result(spark, store, rid)
