@@ -100,3 +100,18 @@ def custom_analysis(spark: SparkSession, root: str) -> DataFrame:
     store = scratch_path(spark, "results")
     rid = jobs.custom_analysis(ds, jobs.weight_by_duration, store)
     return results.read_result(spark, store, rid)
+
+
+def append_ingested_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Start a stored order table from the typed shipments, merge the
+    accepted order lines into it twice (the second merge adds nothing) and
+    return the stored table."""
+    from freightlanes.streaming.ingest import append_ingested, init_order_store, stored_orders
+
+    store = scratch_path(spark, "orders-store")
+    quarantine = scratch_path(spark, "orders-quarantine")
+    init_order_store(spark.read.parquet(table_path(root, "shipments")), store)
+    lines = _order_lines(spark, root)
+    append_ingested(lines, store, "first", quarantine)
+    append_ingested(lines, store, "rerun", quarantine)
+    return stored_orders(spark, store)
