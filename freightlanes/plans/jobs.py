@@ -131,3 +131,20 @@ def weight_by_duration(ds: Dataset) -> DataFrame:
     return ds.shipments.groupBy("duration").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum(order_weight()).alias("weight")
     )
+
+
+def generate_dataset_job(
+    spark,
+    n_regions: int,
+    n_locations: int,
+    n_orders: int,
+    root: str,
+    seed: int = 42,
+) -> str:
+    """Generate a seeded dataset of the requested size and write it in the
+    text format under ``root`` (which must not exist); returns ``root``."""
+    from freightlanes.operators.generate import generate_dataset
+    from freightlanes.sources.text import export_dataset
+
+    export_dataset(generate_dataset(spark, n_regions, n_locations, n_orders, seed), root)
+    return root

@@ -115,3 +115,21 @@ def append_ingested_orders(spark: SparkSession, root: str) -> DataFrame:
     append_ingested(lines, store, "first", quarantine)
     append_ingested(lines, store, "rerun", quarantine)
     return stored_orders(spark, store)
+
+
+def generate_dataset_job(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a dataset as large as the given one (its region, location
+    and order counts), write it in the text format, read it back and return
+    its summary counts."""
+    from pyspark.sql import functions as F
+
+    ds = load_dataset(spark, root, with_order_lines=False)
+    sizes = dataset_summary(ds.regions.select("region").distinct(), ds.locations, ds.shipments).first()
+    target = scratch_path(spark, "generated")
+    jobs.generate_dataset_job(
+        spark, sizes["n_regions"], sizes["n_locations"], sizes["n_orders"], target
+    )
+    back = text.read_text_dataset(spark, target)
+    return dataset_summary(back.regions, back.locations, back.shipments).withColumn(
+        "n_distinct_locations", F.lit(back.locations.select("location").distinct().count())
+    )

@@ -106,3 +106,33 @@ def route_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_destinations(spark: SparkSession, root: str) -> DataFrame:
     return regions.approx_distinct_destinations(_ds(spark, root))
+
+
+def region_components(spark: SparkSession, root: str) -> DataFrame:
+    from freightlanes.operators.graph import region_components as components
+
+    return components(_ds(spark, root))
+
+
+def region_hop_distances(spark: SparkSession, root: str) -> DataFrame:
+    from freightlanes.operators.graph import region_hop_distances as hops
+
+    return hops(_ds(spark, root))
+
+
+def region_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    from freightlanes.operators.graph import region_pagerank as pagerank
+
+    return pagerank(_ds(spark, root))
+
+
+def region_traffic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from freightlanes.operators.ml import region_traffic_clusters as clusters
+
+    return clusters(_ds(spark, root))
+
+
+def duration_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from freightlanes.operators.ml import duration_classifier as classifier
+
+    return classifier(_ds(spark, root))
