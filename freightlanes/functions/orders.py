@@ -29,15 +29,20 @@ def _col(c) -> Column:
 
 
 def package_count(packages="packages") -> Column:
-    """Number of packages of an order; 0 for an empty or missing list."""
-    p = _col(packages)
-    return F.coalesce(F.size(p), F.lit(0)).cast("int")
+    """Number of packages of an order; 0 for an empty or missing list.
+
+    Counting the ``weight`` field array lets Parquet read one leaf column
+    of the nested packages instead of all four."""
+    return F.coalesce(F.size(_col(packages)["weight"]), F.lit(0)).cast("int")
 
 
 def order_weight(packages="packages") -> Column:
-    """Sum of the package weights of an order; a NULL weight adds 0."""
+    """Sum of the package weights of an order; a NULL weight adds 0.
+
+    Summing the extracted ``weight`` array (rather than the structs)
+    lets the Parquet scan prune the other package fields."""
     return F.coalesce(
-        F.aggregate(_col(packages), _zero(), lambda acc, p: acc + F.coalesce(p["weight"], _zero())),
+        F.aggregate(_col(packages)["weight"], _zero(), lambda acc, w: acc + F.coalesce(w, _zero())),
         _zero(),
     )
 

@@ -57,3 +57,14 @@ def assert_same_rows(spark_rows, expected_rows):
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}"
         )
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text of ``df.explain(mode)``."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
