@@ -18,12 +18,12 @@ from freightlanes.schema import LOCATIONS, ORDER_LINES, REGIONS
 from freightlanes.session import scratch_path
 from freightlanes.sources import results, text
 from freightlanes.sources.ingest import write_ingested
-from freightlanes.sources.tables import load_dataset, table_path
+from freightlanes.sources.tables import load_dataset, spread, table_path
 
 
 def _order_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landed order lines, read with their declared schema."""
-    return spark.read.schema(ORDER_LINES).parquet(table_path(root, "order_lines"))
+    return spread(spark.read.schema(ORDER_LINES).parquet(table_path(root, "order_lines")))
 
 
 def _locations(spark: SparkSession, root: str) -> DataFrame:

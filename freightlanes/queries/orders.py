@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlanes.operators import approx, lookup, orders, summary
-from freightlanes.sources.tables import load_dataset, read_table
+from freightlanes.sources.tables import load_dataset, read_table, spread
 
 
 def _ds(spark: SparkSession, root: str):
     return load_dataset(spark, root, with_order_lines=False)
 
 
+def _counted(spark: SparkSession, root: str):
+    return [read_table(spark, root, t) for t in ("regions", "locations", "shipments")]
+
+
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
-    ds = _ds(spark, root)
-    return summary.dataset_summary(ds.regions, ds.locations, ds.shipments)
+    return summary.dataset_summary(*_counted(spark, root))
 
 
 def summary_lines(spark: SparkSession, root: str) -> DataFrame:
-    ds = _ds(spark, root)
-    return summary.summary_lines(summary.dataset_summary(ds.regions, ds.locations, ds.shipments))
+    return summary.summary_lines(summary.dataset_summary(*_counted(spark, root)))
 
 
 def location_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -55,44 +57,44 @@ def sample_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_weights(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_weights(read_table(spark, root, "shipments"))
+    return orders.order_weights(spread(read_table(spark, root, "shipments")))
 
 
 def location_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return orders.location_traffic(read_table(spark, root, "shipments"))
+    return orders.location_traffic(spread(read_table(spark, root, "shipments")))
 
 
 def top_origin_locations(spark: SparkSession, root: str) -> DataFrame:
-    return orders.top_origin_locations(read_table(spark, root, "shipments"))
+    return orders.top_origin_locations(spread(read_table(spark, root, "shipments")))
 
 
 def top_location_routes(spark: SparkSession, root: str) -> DataFrame:
-    return orders.top_location_routes(read_table(spark, root, "shipments"))
+    return orders.top_location_routes(spread(read_table(spark, root, "shipments")))
 
 
 def heaviest_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders.heaviest_orders(read_table(spark, root, "shipments"))
+    return orders.heaviest_orders(spread(read_table(spark, root, "shipments")))
 
 
 def order_weight_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_weight_histogram(read_table(spark, root, "shipments"))
+    return orders.order_weight_histogram(spread(read_table(spark, root, "shipments")))
 
 
 def package_size_mix(spark: SparkSession, root: str) -> DataFrame:
-    return orders.package_size_mix(read_table(spark, root, "shipments"))
+    return orders.package_size_mix(spread(read_table(spark, root, "shipments")))
 
 
 def requirement_flows(spark: SparkSession, root: str) -> DataFrame:
-    return orders.requirement_flows(read_table(spark, root, "shipments"))
+    return orders.requirement_flows(spread(read_table(spark, root, "shipments")))
 
 
 def repeated_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders.repeated_orders(read_table(spark, root, "shipments"))
+    return orders.repeated_orders(spread(read_table(spark, root, "shipments")))
 
 
 def approx_order_weight_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_order_weight_quantiles(read_table(spark, root, "shipments"))
+    return approx.approx_order_weight_quantiles(spread(read_table(spark, root, "shipments")))
 
 
 def approx_heavy_senders(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_heavy_senders(read_table(spark, root, "shipments"))
+    return approx.approx_heavy_senders(spread(read_table(spark, root, "shipments")))

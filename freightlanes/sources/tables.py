@@ -3,17 +3,27 @@
 A dataset folder holds one table per relation: ``regions``, ``locations``,
 ``shipments`` and, when raw order files were landed, ``order_lines``.  Each
 table is a Parquet file or folder named ``<relation>.parquet``.  Parquet
-carries its own schema, so nothing is inferred; scans prune columns (nested
+carries its own schema, but the relations are read with their declared
+schemas, so no job is spent inferring one; scans prune columns (nested
 fields included) and push filters down.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightlanes.schema import DEFAULT_BROADCAST_MAX_ROWS, Dataset
+from freightlanes.schema import (
+    DEFAULT_BROADCAST_MAX_ROWS,
+    LOCATIONS,
+    ORDER_LINES,
+    ORDERS,
+    REGIONS,
+    Dataset,
+)
 
-RELATIONS = ("regions", "locations", "shipments", "order_lines")
+SCHEMAS = {"regions": REGIONS, "locations": LOCATIONS, "shipments": ORDERS, "order_lines": ORDER_LINES}
+RELATIONS = tuple(SCHEMAS)
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,7 +31,31 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """One relation, read with its declared schema (nothing is inferred)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan has fewer partitions.
+
+    A table stored as a few large row groups scans into a few tasks, which
+    then also run every per-row expression and join.  Such a scan is
+    hash-partitioned on its row position (deterministic for a file scan,
+    so a retried task gets the same rows).  A table of many files already
+    has enough partitions and is left alone, so this never adds a shuffle
+    at cluster scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return (
+        df.withColumn("_row", F.monotonically_increasing_id())
+        .repartition(cores, "_row")
+        .drop("_row")
+    )
 
 
 def load_dataset(
@@ -30,11 +64,12 @@ def load_dataset(
     with_order_lines: bool = True,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> Dataset:
-    """The dataset stored under ``root``."""
+    """The dataset stored under ``root``; the two growing tables are
+    :func:`spread` over the cores."""
     return Dataset(
         regions=read_table(spark, root, "regions"),
         locations=read_table(spark, root, "locations"),
-        shipments=read_table(spark, root, "shipments"),
-        order_lines=read_table(spark, root, "order_lines") if with_order_lines else None,
+        shipments=spread(read_table(spark, root, "shipments")),
+        order_lines=spread(read_table(spark, root, "order_lines")) if with_order_lines else None,
         broadcast_max_rows=broadcast_max_rows,
     )
