@@ -11,7 +11,6 @@ fields included) and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightlanes.schema import (
     DEFAULT_BROADCAST_MAX_ROWS,
@@ -43,19 +42,16 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few large row groups scans into a few tasks, which
     then also run every per-row expression and join.  Such a scan is
-    hash-partitioned on its row position (deterministic for a file scan,
-    so a retried task gets the same rows).  A table of many files already
+    spread round-robin; Spark sorts each task's rows before assigning them,
+    so a retried task sends the same rows to the same partitions, and
+    column pruning still reaches the scan.  A table of many files already
     has enough partitions and is left alone, so this never adds a shuffle
     at cluster scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return (
-        df.withColumn("_row", F.monotonically_increasing_id())
-        .repartition(cores, "_row")
-        .drop("_row")
-    )
+    return df.repartition(cores)
 
 
 def load_dataset(

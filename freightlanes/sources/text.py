@@ -10,6 +10,8 @@ per file, so they follow the file's line order under any split size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,13 +56,20 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def union_order_parts(parts: list[DataFrame]) -> DataFrame:
+    """N-way UNION ALL of order tables (or order line tables) by column
+    name; identical rows stay separate orders."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_text_dataset(spark: SparkSession, root: str) -> Dataset:
     """A dataset stored in the text format; ``shipments`` are the accepted
-    order lines, typed."""
+    order lines, typed.  Orders are every file matching ``orders*``: an
+    ``orders/`` folder or ``orders-part-NNNNN`` files, any number of them."""
     from freightlanes.sources.ingest import accepted_orders, parse_order_lines
 
     base = root.rstrip("/")
-    order_lines = read_lines(spark, f"{base}/orders")
+    order_lines = read_lines(spark, f"{base}/orders*")
     shipments = accepted_orders(parse_order_lines(order_lines)).select(*ORDER_COLUMNS)
     return Dataset(
         regions=read_regions(spark, f"{base}/regions"),

@@ -25,3 +25,18 @@ def test_locations_without_region_field(spark, scratch):
     spark.createDataFrame([("la1\taa",), ("lb1",), ("lc1\t",)], "value string").coalesce(1).write.text(path)
     got = sorted((r.location, r.region, r.line_no) for r in read_locations(spark, path).collect())
     assert got == [("la1", "aa", 0), ("lb1", None, 1), ("lc1", "", 2)]
+
+
+def test_order_parts_in_files_and_folders(spark, scratch):
+    from freightlanes.sources.text import read_text_dataset
+
+    base = f"{scratch}/ds"
+    spark.createDataFrame([("aa",), ("bb",)], "value string").coalesce(1).write.text(f"{base}/regions")
+    spark.createDataFrame([("la1\taa",), ("lb1\tbb",)], "value string").coalesce(1).write.text(f"{base}/locations")
+    # Made-up order lines, one of them malformed, spread over two kinds of order parts.
+    spark.createDataFrame([("la1\tlb1\t2\t\t1,1,1,4",)], "value string").coalesce(1).write.text(f"{base}/orders")
+    spark.createDataFrame([("lb1\tla1\t1\t\t1,1,1,6",), ("bad line",)], "value string").coalesce(1).write.text(
+        f"{base}/orders-part-00007")
+    ds = read_text_dataset(spark, base)
+    assert ds.order_lines.count() == 3
+    assert sorted(r.origin for r in ds.shipments.collect()) == ["la1", "lb1"]
