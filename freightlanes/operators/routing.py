@@ -48,12 +48,11 @@ def _join_region(
     key: str,
     region_col: str,
     salt_buckets: int,
-    hot_keys: int,
+    hot: DataFrame | None,
 ) -> DataFrame:
     side = lookup.table.select(F.col("location").alias(key), F.col("region").alias(region_col))
-    if lookup.broadcastable:
+    if hot is None:
         return rows.join(F.broadcast(side), key, "left")
-    hot = _hot_keys(rows, key, hot_keys)
     salt = F.when(
         F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salt_buckets))
     ).otherwise(F.lit(0))
@@ -82,11 +81,21 @@ def attach_regions(
     destination: str = "destination",
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_keys: int = DEFAULT_HOT_KEYS,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``orders`` plus ``origin_region`` and ``dest_region`` (NULL when that
-    end has no region).  No row is lost or repeated."""
-    with_origin = _join_region(orders, lookup, origin, "origin_region", salt_buckets, hot_keys)
-    return _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, hot_keys)
+    end has no region).  No row is lost or repeated.
+
+    On the shuffle path the heaviest origins and destinations are counted
+    on ``key_source`` (default ``orders``) before any join, each from a
+    scan of its one key column with map-side counting."""
+    hot_origin = hot_dest = None
+    if not lookup.broadcastable:
+        keys = key_source if key_source is not None else orders
+        hot_origin = _hot_keys(keys.select(F.col(origin).alias(origin)), origin, hot_keys)
+        hot_dest = _hot_keys(keys.select(F.col(destination).alias(destination)), destination, hot_keys)
+    with_origin = _join_region(orders, lookup, origin, "origin_region", salt_buckets, hot_origin)
+    return _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, hot_dest)
 
 
 def route_measures(
@@ -112,7 +121,9 @@ def route_measures(
         rows = rows.groupBy("origin", "destination").agg(
             *[F.sum(name).alias(name) for name in measures]
         )
-    routed = attach_regions(rows, lookup, salt_buckets=salt_buckets, hot_keys=hot_keys)
+    routed = attach_regions(
+        rows, lookup, salt_buckets=salt_buckets, hot_keys=hot_keys, key_source=orders
+    )
     if not keep_unrouted:
         routed = routed.where(F.col("origin_region").isNotNull() & F.col("dest_region").isNotNull())
     return routed
