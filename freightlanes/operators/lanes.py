@@ -121,3 +121,18 @@ def one_way_lanes(ds: Dataset) -> DataFrame:
         F.when(forward, F.col("fn")).otherwise(F.col("rn")).cast("bigint").alias("n_orders"),
         F.when(forward, F.col("fw")).otherwise(F.col("rw")).cast("bigint").alias("weight"),
     )
+
+
+def lane_balance_by_duration(ds: Dataset) -> DataFrame:
+    """Weight each way and orders per lane and requested duration class
+    (a NULL duration is its own class)."""
+    routed = route_measures(
+        ds.shipments, ds.lookup, {"weight": order_weight(), "n": _one()}, keys=("duration",)
+    )
+    return routed.groupBy(
+        L.region_a().alias("region_a"), L.region_b().alias("region_b"), "duration"
+    ).agg(
+        F.sum(L.forward_part(F.col("weight"))).cast("bigint").alias("forward_weight"),
+        F.sum(L.reverse_part(F.col("weight"))).cast("bigint").alias("reverse_weight"),
+        F.sum("n").cast("bigint").alias("n_orders"),
+    )

@@ -105,6 +105,7 @@ def route_measures(
     keep_unrouted: bool = False,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_keys: int = DEFAULT_HOT_KEYS,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Additive per-order measures with the regions of both ends.
 
@@ -115,10 +116,10 @@ def route_measures(
     ``keep_unrouted``.
     """
     rows = orders.select(
-        "origin", "destination", *[expr.alias(name) for name, expr in measures.items()]
+        "origin", "destination", *keys, *[expr.alias(name) for name, expr in measures.items()]
     )
     if not lookup.broadcastable:
-        rows = rows.groupBy("origin", "destination").agg(
+        rows = rows.groupBy("origin", "destination", *keys).agg(
             *[F.sum(name).alias(name) for name in measures]
         )
     routed = attach_regions(

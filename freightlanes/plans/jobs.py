@@ -84,19 +84,34 @@ def lane_reports(lanes: DataFrame) -> DataFrame:
     )
 
 
+class RejectedInput(ValueError):
+    """The input has lines the lane reports cannot use."""
+
+
 def lane_report_job(
     locations: DataFrame,
     order_lines: DataFrame,
     results_root: str,
     result_id: str | None = None,
+    on_error: str = "set_aside",
 ) -> str:
     """Parse and check order lines, set aside bad lines and unknown
     locations, and store the four lane reports plus the set-aside lines
-    (``<id>/reports`` and ``<id>/rejects``); returns the id."""
+    (``<id>/reports`` and ``<id>/rejects``); returns the id.
+
+    With ``on_error="fail"`` the job stores nothing and raises
+    :class:`RejectedInput` when any line is malformed or names an unknown
+    location."""
+    if on_error not in ("set_aside", "fail"):
+        raise ValueError(f"on_error must be 'set_aside' or 'fail', not {on_error!r}")
     rid = result_id or new_result_id()
     lookup = region_lookup(locations)
     lines = classified_lines(order_lines, lookup).persist()
     try:
+        if on_error == "fail":
+            bad = lines.where(F.col("reason").isNotNull()).limit(1).count()
+            if bad:
+                raise RejectedInput("order lines include malformed lines or unknown locations")
         accepted = lines.where(F.col("reason").isNull()).select(
             "origin_region", "dest_region",
             order_weight("order.packages").alias("weight"),

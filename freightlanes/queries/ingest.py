@@ -50,6 +50,10 @@ def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def daily_lane_balance(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_lane_balance(_order_lines(spark, root), region_lookup(_locations(spark, root)))
+
+
 def file_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.file_ingest_audit(_order_lines(spark, root), region_lookup(_locations(spark, root)))
 

@@ -136,3 +136,7 @@ def duration_classifier(spark: SparkSession, root: str) -> DataFrame:
     from freightlanes.operators.ml import duration_classifier as classifier
 
     return classifier(_ds(spark, root))
+
+
+def lane_balance_by_duration(spark: SparkSession, root: str) -> DataFrame:
+    return lanes.lane_balance_by_duration(_ds(spark, root))

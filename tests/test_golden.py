@@ -62,3 +62,26 @@ def test_lane_reports_from_text_lines(spark):
     assert ("low", 1, "cc", "dd", 1) in got and ("low", 2, "cc", "ee", 1) in got
     assert ("hidden", 1, "bb", "bb", 60) in got and ("hidden", 2, "aa", "aa", 15) in got
     assert len(got) == 4 + 2 + 2 + 2
+
+
+def test_lane_job_fails_on_bad_lines_when_asked(spark, scratch):
+    import datetime
+
+    import pytest
+
+    from freightlanes.plans.jobs import RejectedInput, lane_report_job
+    from freightlanes.schema import ORDER_LINES
+    from freightlanes.sources.results import read_result
+
+    ds = golden(spark)
+    # A made-up malformed line added to the golden files.
+    bad = spark.createDataFrame(
+        [("inputs/g/orders-part-00009", 0, "la1\tlb1\tx\t\t1,1,1,1", datetime.datetime(2026, 3, 9))],
+        ORDER_LINES,
+    )
+    lines = golden_lines(spark).unionByName(bad)
+    with pytest.raises(RejectedInput):
+        lane_report_job(ds.locations, lines, scratch, "strict", on_error="fail")
+    rid = lane_report_job(ds.locations, lines, scratch, "lenient")
+    assert read_result(spark, scratch, f"{rid}/rejects").count() == 1
+    assert read_result(spark, scratch, f"{rid}/reports").where("report = 'high'").count() == 2
