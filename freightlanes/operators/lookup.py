@@ -40,9 +40,10 @@ def location_lookup(locations: DataFrame) -> DataFrame:
 class RegionLookup:
     """The lookup table plus whether it is small enough to broadcast.
 
-    ``broadcastable`` is decided from a bounded count of the locations
-    relation (at most ``max_rows + 1`` rows are counted), which is an upper
-    bound of the lookup size.
+    ``broadcastable`` is decided from the row count of the locations
+    relation, an upper bound of the lookup size.  Counting a Parquet scan
+    decodes no column data, and every task counts its own split, so the
+    check stays cheap and distributed at any size.
     """
 
     table: DataFrame
@@ -52,8 +53,8 @@ class RegionLookup:
 def region_lookup(
     locations: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
 ) -> RegionLookup:
-    bounded = locations.select("location").limit(broadcast_max_rows + 1).count()
-    return RegionLookup(location_lookup(locations), bounded <= broadcast_max_rows)
+    rows = locations.count()
+    return RegionLookup(location_lookup(locations), rows <= broadcast_max_rows)
 
 
 def conflicting_locations(locations: DataFrame) -> DataFrame:

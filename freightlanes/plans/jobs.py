@@ -106,15 +106,24 @@ def lane_report_job(
         raise ValueError(f"on_error must be 'set_aside' or 'fail', not {on_error!r}")
     rid = result_id or new_result_id()
     lookup = region_lookup(locations)
-    lines = classified_lines(order_lines, lookup).persist()
+    # One pass feeds both outputs; only what they need is kept, and the
+    # raw text only for the set-aside lines.
+    lines = (
+        classified_lines(order_lines, lookup)
+        .select(
+            "origin_region", "dest_region", "reason", "file_path", "line_no",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+            F.when(F.col("reason").isNull(), order_weight("order.packages")).alias("weight"),
+        )
+        .persist()
+    )
     try:
         if on_error == "fail":
             bad = lines.where(F.col("reason").isNotNull()).limit(1).count()
             if bad:
                 raise RejectedInput("order lines include malformed lines or unknown locations")
         accepted = lines.where(F.col("reason").isNull()).select(
-            "origin_region", "dest_region",
-            order_weight("order.packages").alias("weight"),
+            "origin_region", "dest_region", "weight"
         )
         lanes = lanes_from_routed(accepted).persist()
         write_result(lane_reports(lanes).coalesce(1), results_root, f"{rid}/reports")
