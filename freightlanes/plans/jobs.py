@@ -49,7 +49,7 @@ def summary_job(
 ) -> str:
     """Count a dataset and store the four labelled lines; returns the id."""
     rid = result_id or new_result_id()
-    write_result(summary_from_lines(regions, locations, order_lines).coalesce(1), results_root, rid)
+    write_result(summary_from_lines(regions, locations, order_lines), results_root, rid)
     return rid
 
 
@@ -126,7 +126,7 @@ def lane_report_job(
             "origin_region", "dest_region", "weight"
         )
         lanes = lanes_from_routed(accepted).persist()
-        write_result(lane_reports(lanes).coalesce(1), results_root, f"{rid}/reports")
+        write_result(lane_reports(lanes), results_root, f"{rid}/reports")
         rejects = lines.where(F.col("reason").isNotNull()).select(
             "file_path", "line_no", "line", "reason"
         )

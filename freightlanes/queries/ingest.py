@@ -87,7 +87,7 @@ def read_result(spark: SparkSession, root: str) -> DataFrame:
     store = scratch_path(spark, "results")
     rid = results.new_result_id()
     lines = summary_lines(dataset_summary(ds.regions, ds.locations, ds.shipments))
-    results.write_result(lines.coalesce(1), store, rid)
+    results.write_result(lines, store, rid)
     return results.read_result(spark, store, rid)
 
 
