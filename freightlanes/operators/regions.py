@@ -128,20 +128,36 @@ def duration_by_route(ds: Dataset) -> DataFrame:
 
 
 def traffic_rollup(ds: Dataset) -> DataFrame:
-    """Orders and weight per route, per origin region and overall, as one
-    ROLLUP over the route aggregate."""
+    """Orders and weight per route, per origin region and overall.
+
+    Routes and origins come from one ROLLUP over the route aggregate; the
+    overall row is a global aggregate, so it exists (with zeros) even
+    when no order is routed."""
     routes = _routes(ds, n_orders=_one(), weight=order_weight())
-    rolled = routes.rollup("origin_region", "dest_region").agg(
-        F.sum("n_orders").cast("bigint").alias("n_orders"),
-        F.sum("weight").cast("bigint").alias("weight"),
-        F.grouping_id().alias("_level"),
+    rolled = (
+        routes.rollup("origin_region", "dest_region")
+        .agg(
+            F.sum("n_orders").cast("bigint").alias("n_orders"),
+            F.sum("weight").cast("bigint").alias("weight"),
+            F.grouping_id().alias("_level"),
+        )
+        .where(F.col("_level") < 3)
     )
-    level = (
-        F.when(F.col("_level") == 0, "route").when(F.col("_level") == 1, "origin").otherwise("all")
+    level = F.when(F.col("_level") == 0, "route").otherwise("origin")
+    zero = F.lit(0).cast("bigint")
+    overall = routes.agg(
+        F.coalesce(F.sum("n_orders"), zero).cast("bigint").alias("n_orders"),
+        F.coalesce(F.sum("weight"), zero).cast("bigint").alias("weight"),
+    ).select(
+        F.lit("all").alias("level"),
+        F.lit(None).cast("string").alias("origin_region"),
+        F.lit(None).cast("string").alias("dest_region"),
+        "n_orders",
+        "weight",
     )
     return rolled.select(
         level.alias("level"), "origin_region", "dest_region", "n_orders", "weight"
-    )
+    ).unionByName(overall)
 
 
 def route_rank_within_origin(ds: Dataset) -> DataFrame:

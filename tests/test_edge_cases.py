@@ -89,3 +89,10 @@ def test_identical_orders_count_twice(spark):
     order = (0, "la", "lb", 1, [], [M])
     ds = dataset(spark, ["aa", "bb"], [("la", "aa"), ("lb", "bb")], [order, order])
     assert lane_rows(lanes.lane_balance(ds), "forward_weight") == [(10,)]
+
+
+def test_rollup_has_an_overall_row_without_orders(spark):
+    from freightlanes.operators.regions import traffic_rollup
+
+    ds = dataset(spark, ["aa"], [("la1", "aa")], [])
+    assert [tuple(r) for r in traffic_rollup(ds).collect()] == [("all", None, None, 0, 0)]
