@@ -1,7 +1,6 @@
 """Edge cases of order line parsing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from freightlanes.sources.ingest import ingest_order_lines
 from freightlanes.schema import ORDER_LINES

@@ -1,6 +1,5 @@
 """The text format: line numbers under file splits, and relation readers."""
 
-from pyspark.sql import functions as F
 
 from freightlanes.sources.text import read_lines, read_locations
 
