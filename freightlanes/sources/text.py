@@ -3,9 +3,9 @@
 A dataset root holds ``regions/`` (one code per line), ``locations/``
 (location, tab, region) and ``orders/`` (the five order fields; see
 :mod:`freightlanes.functions.lines`).  Readers declare their schema (one
-string column) and never infer one.  Line numbers are taken from the scan:
-the byte offset of a file split plus the position within the split, ranked
-per file, so they follow the file's line order under any split size.
+string column) and never infer one.  Line numbers come from the scan: the
+position within a file split plus the lines of the earlier splits of the
+file, so they follow the file's line order under any split size.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ _TEXT = T.StructType([T.StructField("value", T.StringType())])
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` (a folder or glob) as
     ``file_path, line_no, line, file_time``; ``file_time`` is the file's
-    modification time.  Numbering a file's lines ranks them within that
-    file, so one task handles each file."""
+    modification time.
+
+    Numbering is two-level, so no task holds more than one file split:
+    lines are numbered within their split (one window group per split),
+    and each split's offset is the number of lines in the earlier splits
+    of its file (a prefix sum over one row per split)."""
     raw = spark.read.schema(_TEXT).text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -34,10 +38,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    per_file = Window.partitionBy("file_path").orderBy("_block", "_pos")
-    return raw.select(
+    in_split = Window.partitionBy("file_path", "_block").orderBy("_pos")
+    local = raw.withColumn("_i", F.row_number().over(in_split) - 1)
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = (
+        local.groupBy("file_path", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .drop("_n")
+    )
+    return local.join(offsets, ["file_path", "_block"]).select(
         "file_path",
-        (F.row_number().over(per_file) - 1).cast("bigint").alias("line_no"),
+        (F.col("_offset") + F.col("_i")).cast("bigint").alias("line_no"),
         "line",
         "file_time",
     )
