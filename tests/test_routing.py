@@ -26,3 +26,15 @@ def test_shuffle_path_matches_broadcast_path(spark, query):
 def test_hub_is_salted(spark):
     ds = load_dataset(spark, dataset_dir("odd"), with_order_lines=False, broadcast_max_rows=0)
     assert "_salt" in plan_text(orders.routed_orders(ds))
+
+
+def test_line_checks_agree_on_both_paths(spark):
+    from freightlanes.operators.lookup import region_lookup
+    from freightlanes.operators.quality import file_ingest_audit, rejected_orders
+    from freightlanes.sources.tables import read_table
+
+    root = dataset_dir("odd")
+    lines, locations = read_table(spark, root, "order_lines"), read_table(spark, root, "locations")
+    small, large = region_lookup(locations), region_lookup(locations, broadcast_max_rows=0)
+    assert_same_rows(rejected_orders(lines, large).collect(), rejected_orders(lines, small).collect())
+    assert_same_rows(file_ingest_audit(lines, large).collect(), file_ingest_audit(lines, small).collect())
