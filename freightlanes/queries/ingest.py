@@ -17,7 +17,7 @@ from freightlanes.plans import jobs
 from freightlanes.schema import LOCATIONS, ORDER_LINES, REGIONS
 from freightlanes.session import scratch_path
 from freightlanes.sources import results, text
-from freightlanes.sources.ingest import write_ingested
+from freightlanes.sources.ingest import read_ingested, write_ingested
 from freightlanes.sources.tables import load_dataset, spread, table_path
 
 
@@ -38,8 +38,9 @@ def ingest_order_files(spark: SparkSession, root: str) -> DataFrame:
     """Parse the order lines, store typed orders and the quarantine, and
     return the stored typed orders."""
     out = scratch_path(spark, "ingest")
-    write_ingested(_order_lines(spark, root), f"{out}/orders", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/orders")
+    write_ingested(_order_lines(spark, root), out)
+    accepted, _ = read_ingested(spark, out)
+    return accepted
 
 
 def rejected_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -47,16 +47,39 @@ def ingest_order_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted_orders(parsed), malformed_lines(parsed)
 
 
-def write_ingested(
-    order_lines: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "errorifexists"
-) -> None:
-    """Parse once and write the typed orders and the quarantine as Parquet.
-
-    The parsed lines are persisted for the two writes, so the input is read
-    and parsed once; a lost executor recomputes only its own partitions."""
-    parsed = parse_order_lines(order_lines).persist()
-    try:
-        accepted_orders(parsed).write.mode(mode).parquet(accepted_path)
-        malformed_lines(parsed).write.mode(mode).parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
+
+def ingested_table(order_lines: DataFrame) -> DataFrame:
+    """Every line once, typed when good and raw when bad, with its
+    ``status``: the layout of a stored ingest."""
+    parsed = parse_order_lines(order_lines)
+    ok = F.col("order.ok")
+    return parsed.select(
+        "file_path",
+        "line_no",
+        *[F.col(f"order.{c}").alias(c) for c in ORDER_COLUMNS],
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, F.lit(MALFORMED)).alias("reason"),
+        F.when(ok, ACCEPTED).otherwise(QUARANTINED).alias("status"),
+    )
+
+
+def write_ingested(order_lines: DataFrame, out: str) -> None:
+    """Parse once and store typed orders and the quarantine in one pass:
+    one Parquet table under ``out`` partitioned by ``status``, so reading
+    either part prunes the other."""
+    ingested_table(order_lines).write.mode("errorifexists").partitionBy("status").parquet(out)
+
+
+def read_ingested(spark, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(typed orders, quarantine)`` of a stored ingest."""
+    table = spark.read.parquet(out)
+    accepted = table.where(F.col("status") == ACCEPTED).select(
+        "file_path", "line_no", *ORDER_COLUMNS
+    )
+    quarantine = table.where(F.col("status") == QUARANTINED).select(
+        "file_path", "line_no", "line", "reason"
+    )
+    return accepted, quarantine
