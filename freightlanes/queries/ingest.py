@@ -55,6 +55,10 @@ def daily_lane_balance(spark: SparkSession, root: str) -> DataFrame:
     return quality.daily_lane_balance(_order_lines(spark, root), region_lookup(_locations(spark, root)))
 
 
+def late_file_impact(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_file_impact(_order_lines(spark, root), region_lookup(_locations(spark, root)))
+
+
 def file_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.file_ingest_audit(_order_lines(spark, root), region_lookup(_locations(spark, root)))
 
