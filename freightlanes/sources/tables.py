@@ -38,7 +38,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan has fewer partitions.
+    """``df`` spread over all cores when its scan would keep at most a
+    quarter of them busy.
 
     A table stored as a few large row groups scans into a few tasks, which
     then also run every per-row expression and join.  Such a scan is
@@ -49,7 +50,7 @@ def spread(df: DataFrame) -> DataFrame:
     at cluster scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 4 > cores:
         return df
     return df.repartition(cores)
 
