@@ -1,8 +1,10 @@
 """Learned views of the shipments, with Spark MLlib.
 
 * :func:`duration_classifier` predicts an order's requested duration class
-  from its route and packages with a multinomial logistic regression
-  trained on orders whose duration is known.
+  from its route and packages with multinomial naive Bayes, trained on
+  orders whose duration is known.  Training is one aggregation pass over
+  the orders (counts per class and feature), so it scales with the data
+  like any other aggregate.
 * :func:`region_traffic_clusters` groups regions by their traffic profile
   (the share of their outgoing and incoming weight per partner region) with
   k-means.
@@ -14,7 +16,7 @@ training and scoring are distributed MLlib jobs.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -50,7 +52,7 @@ def order_features(ds: Dataset) -> DataFrame:
 
 
 def duration_classifier(
-    ds: Dataset, test_fraction: float = 0.2, seed: int = 42, max_iter: int = 30
+    ds: Dataset, test_fraction: float = 0.2, seed: int = 42, smoothing: float = 1.0
 ) -> DataFrame:
     """Every order with its predicted duration and its part: ``train`` and
     ``test`` (known durations, split by a seeded hash of the row) or
@@ -68,7 +70,8 @@ def duration_classifier(
     onehot = OneHotEncoder(inputCols=["origin_ix", "dest_ix"], outputCols=["origin_vec", "dest_vec"],
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=["origin_vec", "dest_vec", *NUMERIC_FEATURES], outputCol="features")
-    model = LogisticRegression(maxIter=max_iter, family="multinomial", regParam=0.001)
+    # All features are counts, sizes or indicators, so they are non-negative.
+    model = NaiveBayes(modelType="multinomial", smoothing=smoothing)
     pipeline = Pipeline(stages=[label, origin, dest, onehot, assemble, model])
     fitted = pipeline.fit(train.withColumn("duration_label", F.col("duration").cast("string")))
     back = IndexToString(inputCol="prediction", outputCol="predicted_label",
