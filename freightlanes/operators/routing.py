@@ -4,15 +4,19 @@ Every order is looked up twice in the location-to-region lookup, once for
 its origin and once for its destination.  Two physical strategies give the
 same rows:
 
-* **Broadcast** when the lookup is known to be small (a bounded count of
-  the locations relation, see :class:`~freightlanes.operators.lookup.RegionLookup`):
+* **Broadcast** when the lookup is known to be small (a row count of the
+  locations relation, see :class:`~freightlanes.operators.lookup.RegionLookup`):
   two broadcast hash joins that share one broadcast exchange, so the orders
   are never shuffled for routing.
 * **Salted shuffle join** otherwise.  One location (a hub) may send a large
   share of all orders, so a plain sort-merge join would put all of its rows
   in one task.  The heaviest keys are found with a bounded top-k aggregate;
   their rows are spread over ``salt_buckets`` sub-keys and their lookup rows
-  are replicated to every sub-key.  Other keys keep sub-key 0.
+  are replicated to every sub-key.  Other keys keep sub-key 0.  The sub-key
+  is a hash of the row's own values, so a retried task salts every row
+  the same way.  Identical rows would share a sub-key, so rows that are
+  not known to be unique are first collapsed into one row with a copy
+  count (a map-side aggregate) and expanded again after the joins.
 
 Aggregating reports route *additive measures* (:func:`route_measures`): on
 the shuffle path the orders are first pre-aggregated per location pair,
@@ -53,9 +57,10 @@ def _join_region(
     side = lookup.table.select(F.col("location").alias(key), F.col("region").alias(region_col))
     if hot is None:
         return rows.join(F.broadcast(side), key, "left")
-    salt = F.when(
-        F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salt_buckets))
-    ).otherwise(F.lit(0))
+    values = [F.col(c) for c in rows.columns]
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*values), F.lit(salt_buckets))).otherwise(
+        F.lit(0)
+    )
     salted_rows = (
         rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_hot")
     )
@@ -82,20 +87,31 @@ def attach_regions(
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_keys: int = DEFAULT_HOT_KEYS,
     key_source: DataFrame | None = None,
+    unique_rows: bool = False,
 ) -> DataFrame:
     """``orders`` plus ``origin_region`` and ``dest_region`` (NULL when that
     end has no region).  No row is lost or repeated.
 
     On the shuffle path the heaviest origins and destinations are counted
     on ``key_source`` (default ``orders``) before any join, each from a
-    scan of its one key column with map-side counting."""
-    hot_origin = hot_dest = None
-    if not lookup.broadcastable:
-        keys = key_source if key_source is not None else orders
-        hot_origin = _hot_keys(keys.select(F.col(origin).alias(origin)), origin, hot_keys)
-        hot_dest = _hot_keys(keys.select(F.col(destination).alias(destination)), destination, hot_keys)
-    with_origin = _join_region(orders, lookup, origin, "origin_region", salt_buckets, hot_origin)
-    return _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, hot_dest)
+    scan of its one key column with map-side counting.  Unless
+    ``unique_rows`` says no two rows are equal, identical rows are joined
+    once and expanded back to their number of copies."""
+    if lookup.broadcastable:
+        with_origin = _join_region(orders, lookup, origin, "origin_region", salt_buckets, None)
+        return _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, None)
+    keys = key_source if key_source is not None else orders
+    hot_origin = _hot_keys(keys.select(F.col(origin).alias(origin)), origin, hot_keys)
+    hot_dest = _hot_keys(keys.select(F.col(destination).alias(destination)), destination, hot_keys)
+    columns = orders.columns
+    rows = orders if unique_rows else orders.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    with_origin = _join_region(rows, lookup, origin, "origin_region", salt_buckets, hot_origin)
+    routed = _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, hot_dest)
+    if unique_rows:
+        return routed
+    return routed.select(
+        *columns, "origin_region", "dest_region", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")
+    ).drop("_copy")
 
 
 def route_measures(
@@ -123,7 +139,8 @@ def route_measures(
             *[F.sum(name).alias(name) for name in measures]
         )
     routed = attach_regions(
-        rows, lookup, salt_buckets=salt_buckets, hot_keys=hot_keys, key_source=orders
+        rows, lookup, salt_buckets=salt_buckets, hot_keys=hot_keys, key_source=orders,
+        unique_rows=not lookup.broadcastable,
     )
     if not keep_unrouted:
         routed = routed.where(F.col("origin_region").isNotNull() & F.col("dest_region").isNotNull())

@@ -38,3 +38,24 @@ def test_line_checks_agree_on_both_paths(spark):
     small, large = region_lookup(locations), region_lookup(locations, broadcast_max_rows=0)
     assert_same_rows(rejected_orders(lines, large).collect(), rejected_orders(lines, small).collect())
     assert_same_rows(file_ingest_audit(lines, large).collect(), file_ingest_audit(lines, small).collect())
+
+
+def test_hub_and_copies_route_the_same_on_both_paths(spark):
+    from freightlanes.operators.lookup import region_lookup
+    from freightlanes.operators.routing import attach_regions
+    from tests.fixtures import S, M, dataset
+
+    regions = ["aa", "bb", "cc"]
+    locations = [(f"l{i}", regions[i % 3]) for i in range(30)]
+    # Made-up orders: a third are copies of one order, a third leave hub l0.
+    copies = [(0, "l1", "l2", 1, [], [S])] * 300
+    hub = [(0, "l0", f"l{i % 30}", 2, [], [M]) for i in range(300)]
+    rest = [(0, f"l{i % 30}", f"l{(i * 7) % 30}", 5, [], [S, M]) for i in range(300)]
+    ds = dataset(spark, regions, locations, copies + hub + rest)
+    orders = ds.shipments.select("origin", "destination", "duration")
+    small = region_lookup(ds.locations)
+    large = region_lookup(ds.locations, broadcast_max_rows=0)
+    got = attach_regions(orders, large, hot_keys=2, salt_buckets=8)
+    assert "_copies" in plan_text(got)
+    assert_same_rows(got.collect(), attach_regions(orders, small).collect())
+    assert got.count() == 900
