@@ -97,18 +97,19 @@ def attach_regions(
     scan of its one key column with map-side counting.  Unless
     ``unique_rows`` says no two rows are equal, identical rows are joined
     once and expanded back to their number of copies."""
+    columns = orders.columns
     if lookup.broadcastable:
         with_origin = _join_region(orders, lookup, origin, "origin_region", salt_buckets, None)
-        return _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, None)
+        routed = _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, None)
+        return routed.select(*columns, "origin_region", "dest_region")
     keys = key_source if key_source is not None else orders
     hot_origin = _hot_keys(keys.select(F.col(origin).alias(origin)), origin, hot_keys)
     hot_dest = _hot_keys(keys.select(F.col(destination).alias(destination)), destination, hot_keys)
-    columns = orders.columns
     rows = orders if unique_rows else orders.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     with_origin = _join_region(rows, lookup, origin, "origin_region", salt_buckets, hot_origin)
     routed = _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, hot_dest)
     if unique_rows:
-        return routed
+        return routed.select(*columns, "origin_region", "dest_region")
     return routed.select(
         *columns, "origin_region", "dest_region", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")
     ).drop("_copy")
