@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlanes.functions import lanes as L
 from freightlanes.functions.orders import order_weight, package_count
 from freightlanes.operators import reports
-from freightlanes.operators.lanes import lanes_from_routed
 from freightlanes.operators.lookup import region_lookup
 from freightlanes.operators.quality import classified_lines
 from freightlanes.operators.summary import summary_lines
@@ -106,34 +106,42 @@ def lane_report_job(
         raise ValueError(f"on_error must be 'set_aside' or 'fail', not {on_error!r}")
     rid = result_id or new_result_id()
     lookup = region_lookup(locations)
-    # One pass feeds both outputs; only what they need is kept, and the
-    # raw text only for the set-aside lines.
-    lines = (
-        classified_lines(order_lines, lookup)
-        .select(
-            "origin_region", "dest_region", "reason", "file_path", "line_no",
-            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-            F.when(F.col("reason").isNull(), order_weight("order.packages")).alias("weight"),
+    lines = classified_lines(order_lines, lookup)
+    # One pass gives the lane table and the number of set-aside lines per
+    # reason: accepted lines group by lane, the others by reason alone.
+    accepted = F.col("reason").isNull()
+    weight = F.when(accepted, order_weight("order.packages"))
+    summary = (
+        lines.select(
+            F.when(accepted, L.region_a()).alias("region_a"),
+            F.when(accepted, L.region_b()).alias("region_b"),
+            "reason",
+            F.when(accepted & L.is_forward(), weight).alias("_fw"),
+            F.when(accepted & ~L.is_forward(), weight).alias("_rw"),
+        )
+        .groupBy("region_a", "region_b", "reason")
+        .agg(
+            F.coalesce(F.sum("_fw"), F.lit(0).cast("bigint")).alias("forward_weight"),
+            F.coalesce(F.sum("_rw"), F.lit(0).cast("bigint")).alias("reverse_weight"),
+            F.count(F.lit(1)).alias("n_lines"),
         )
         .persist()
     )
     try:
-        if on_error == "fail":
-            bad = lines.where(F.col("reason").isNotNull()).limit(1).count()
-            if bad:
-                raise RejectedInput("order lines include malformed lines or unknown locations")
-        accepted = lines.where(F.col("reason").isNull()).select(
-            "origin_region", "dest_region", "weight"
+        n_rejected = summary.where(F.col("reason").isNotNull()).agg(F.sum("n_lines")).first()[0] or 0
+        if n_rejected and on_error == "fail":
+            raise RejectedInput(f"{n_rejected} order lines are malformed or name unknown locations")
+        lanes = summary.where(F.col("reason").isNull()).select(
+            "region_a", "region_b", "forward_weight", "reverse_weight",
+            (F.col("region_a") == F.col("region_b")).alias("is_intra"),
         )
-        lanes = lanes_from_routed(accepted).persist()
         write_result(lane_reports(lanes), results_root, f"{rid}/reports")
         rejects = lines.where(F.col("reason").isNotNull()).select(
             "file_path", "line_no", "line", "reason"
         )
         write_result(rejects, results_root, f"{rid}/rejects")
-        lanes.unpersist()
     finally:
-        lines.unpersist()
+        summary.unpersist()
     return rid
 
 
