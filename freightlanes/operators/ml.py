@@ -111,8 +111,15 @@ def region_traffic_clusters(ds: Dataset, k: int = 4, seed: int = 42) -> DataFram
     )
     shares = out_share.unionByName(in_share)
     names = [r[0] for r in shares.select("feature").distinct().orderBy("feature").collect()]
-    profiles = shares.groupBy("region").pivot("feature", names).agg(F.first("share")).na.fill(0.0)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(profiles)
+    # Feature names hold region codes, which may differ only in case, so
+    # the pivot output is renamed by position.
+    positions = [f"f{i}" for i in range(len(names))]
+    profiles = (
+        shares.groupBy("region").pivot("feature", names).agg(F.first("share"))
+        .toDF("region", *positions)
+        .na.fill(0.0)
+    )
+    vectors = VectorAssembler(inputCols=positions, outputCol="features").transform(profiles)
     clusters = min(k, max(1, vectors.count()))
     model = KMeans(k=clusters, seed=seed, featuresCol="features").fit(vectors)
     return model.transform(vectors).select("region", F.col("prediction").cast("int").alias("cluster"))

@@ -187,12 +187,29 @@ def route_matrix_wide(ds: Dataset) -> DataFrame:
     routes = _routes(ds, weight=order_weight())
     dests = [r[0] for r in routes.select("dest_region").distinct().orderBy("dest_region").collect()]
     wide = routes.groupBy("origin_region").pivot("dest_region", dests).agg(F.sum("weight"))
+    # Codes that differ only in case would clash as column names, so the
+    # pivot output is renamed by position first.
+    names = _unique_names(dests)
+    wide = wide.toDF("origin_region", *names)
     return wide.select(
-        "origin_region",
-        *[F.coalesce(F.col(f"`{d}`"), F.lit(0).cast("bigint")).alias(d) for d in dests],
+        "origin_region", *[F.coalesce(F.col(n), F.lit(0).cast("bigint")).alias(n) for n in names]
     )
 
 
+def _unique_names(codes: list[str]) -> list[str]:
+    """Column names for codes: the code itself, suffixed where it would
+    clash (compared case-insensitively) with an earlier one."""
+    seen, names = set(), []
+    for code in codes:
+        name, k = code, 1
+        while name.lower() in seen:
+            k += 1
+            name = f"{code}_{k}"
+        seen.add(name.lower())
+        names.append(name)
+    return names
+
+
 def approx_distinct_destinations(ds: Dataset, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct destination codes reached from each origin
     region, with HyperLogLog++ (relative standard deviation ``rsd``)."""

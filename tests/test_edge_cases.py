@@ -96,3 +96,19 @@ def test_rollup_has_an_overall_row_without_orders(spark):
 
     ds = dataset(spark, ["aa"], [("la1", "aa")], [])
     assert [tuple(r) for r in traffic_rollup(ds).collect()] == [("all", None, None, 0, 0)]
+
+
+def test_wide_matrix_and_clusters_with_codes_differing_in_case(spark):
+    from freightlanes.operators.ml import region_traffic_clusters
+    from freightlanes.operators.regions import route_matrix_wide
+
+    ds = dataset(
+        spark, ["qk", "QK", "aa"], [("l1", "qk"), ("l2", "QK"), ("l3", "aa")],
+        [(0, "l3", "l1", 1, [], [S]), (0, "l3", "l2", 1, [], [M]), (0, "l1", "l2", 1, [], [X])],
+    )
+    wide = route_matrix_wide(ds)
+    # Destinations are qk and QK: two columns that differ only in case.
+    assert wide.columns == ["origin_region", "QK", "qk_2"]
+    rows = {r[0]: tuple(r[1:]) for r in wide.collect()}
+    assert rows == {"aa": (5, 1), "qk": (60, 0)}
+    assert len(region_traffic_clusters(ds, k=2).collect()) == 3
