@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from freightlanes.functions import lanes as L
 from freightlanes.functions.orders import (
-    PACKAGE_KINDS,
-    kind_count,
     order_volume,
     order_weight,
     package_count,
+    package_kind,
 )
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
@@ -82,25 +81,16 @@ def lane_volume(ds: Dataset) -> DataFrame:
 
 
 def lane_package_mix(ds: Dataset) -> DataFrame:
-    """Packages of each standard kind per lane, both directions together."""
-    measures = {f"k_{kind}": kind_count("packages", kind) for kind in PACKAGE_KINDS}
-    routed = route_measures(ds.shipments, ds.lookup, measures)
-    per_lane = _by_lane(routed, *[F.sum(c).alias(c) for c in measures])
-    stacked = per_lane.select(
-        "region_a",
-        "region_b",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(kind).alias("kind"), F.col(f"k_{kind}").alias("n_packages"))
-                    for kind in PACKAGE_KINDS
-                ]
-            )
-        ).alias("mix"),
-    )
-    return stacked.select(
-        "region_a", "region_b", "mix.kind", F.col("mix.n_packages").cast("bigint").alias("n_packages")
-    ).where(F.col("n_packages") > 0)
+    """Packages of each standard kind per lane, both directions together.
+
+    Packages are exploded and their kind computed in generated code before
+    routing; the kind is routed as a key next to the two ends."""
+    packages = ds.shipments.select("origin", "destination", F.explode("packages").alias("p"))
+    kinds = packages.select("origin", "destination", package_kind(F.col("p")).alias("kind"))
+    routed = route_measures(kinds, ds.lookup, {"n": _one()}, keys=("kind",))
+    return routed.groupBy(
+        L.region_a().alias("region_a"), L.region_b().alias("region_b"), "kind"
+    ).agg(F.sum("n").cast("bigint").alias("n_packages"))
 
 
 def one_way_lanes(ds: Dataset) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from freightlanes.functions.hashing import row_hash
 from freightlanes.functions.orders import (
-    PACKAGE_KINDS,
     normalized_tags,
     order_weight,
     package_count,
@@ -140,24 +139,14 @@ def order_weight_histogram(shipments: DataFrame, bucket: int = 10) -> DataFrame:
 def package_size_mix(shipments: DataFrame) -> DataFrame:
     """Packages and weight per standard kind ('other' for the rest).
 
-    Each order is first folded into per-kind counts and weights with array
-    functions, so no row is exploded per package."""
-    def of_kind(kind):
-        return F.filter("packages", lambda p: package_kind(p) == kind)
-
-    per_kind = []
-    for kind in PACKAGE_KINDS:
-        per_kind.append(
-            F.struct(
-                F.lit(kind).alias("kind"),
-                F.coalesce(F.size(of_kind(kind)), F.lit(0)).cast("bigint").alias("n"),
-                order_weight(of_kind(kind)).alias("w"),
-            )
-        )
-    totals = shipments.select(F.explode(F.array(*per_kind)).alias("m")).groupBy("m.kind").agg(
-        F.sum("m.n").alias("n_packages"), F.sum("m.w").alias("total_weight")
+    Packages are exploded so the kind test runs in generated code; the
+    aggregate is partial per task, so only one row per kind and task is
+    shuffled."""
+    packages = shipments.select(F.explode("packages").alias("p"))
+    return packages.groupBy(package_kind(F.col("p")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("n_packages"),
+        F.coalesce(F.sum("p.weight"), _zero()).cast("bigint").alias("total_weight"),
     )
-    return totals.where(F.col("n_packages") > 0)
 
 
 def requirement_flows(shipments: DataFrame) -> DataFrame:
