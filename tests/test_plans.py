@@ -23,3 +23,16 @@ def test_lookup_filters_reach_the_scan(spark):
     ds = load_dataset(spark, dataset_dir("sf0.01"), with_order_lines=False)
     plan = plan_text(ds.lookup.table)
     assert "PushedFilters: [IsNotNull(region), IsNotNull(location)]" in plan
+
+
+def test_salted_routing_is_retry_safe(spark):
+    from freightlanes.operators import orders
+
+    ds = load_dataset(spark, dataset_dir("sf0.01"), with_order_lines=False, broadcast_max_rows=0)
+    for df in (lanes.lane_balance(ds), orders.routed_orders(ds)):
+        plan = plan_text(df, "extended")
+        assert "_salt" in plan
+        # Salts come from row values, never from positions that a retried
+        # task could assign differently.
+        assert "monotonically_increasing_id" not in plan
+        assert "rand(" not in plan
