@@ -126,3 +126,24 @@ def lane_balance_by_duration(ds: Dataset) -> DataFrame:
         F.sum(L.reverse_part(F.col("weight"))).cast("bigint").alias("reverse_weight"),
         F.sum("n").cast("bigint").alias("n_orders"),
     )
+
+
+def requirement_lanes(ds: Dataset, k: int = 5) -> DataFrame:
+    """For each normalized handling tag, the ``k`` lanes carrying the most
+    weight of orders with that tag (a tag counts once per order); ties by
+    region codes.  Each window group holds one tag's lanes, bounded by the
+    number of lanes."""
+    from pyspark.sql import Window
+
+    from freightlanes.functions.orders import normalized_tags
+
+    tagged = ds.shipments.select(
+        "origin", "destination", F.explode(normalized_tags("requirements")).alias("tag"),
+        order_weight().alias("w"),
+    )
+    routed = route_measures(tagged, ds.lookup, {"weight": F.col("w"), "n": _one()}, keys=("tag",))
+    per_lane = routed.groupBy(
+        "tag", L.region_a().alias("region_a"), L.region_b().alias("region_b")
+    ).agg(F.sum("weight").cast("bigint").alias("weight"), F.sum("n").cast("bigint").alias("n_orders"))
+    w = Window.partitionBy("tag").orderBy(F.desc("weight"), "region_a", "region_b")
+    return per_lane.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

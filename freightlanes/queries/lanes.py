@@ -140,3 +140,7 @@ def duration_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def lane_balance_by_duration(spark: SparkSession, root: str) -> DataFrame:
     return lanes.lane_balance_by_duration(_ds(spark, root))
+
+
+def requirement_lanes(spark: SparkSession, root: str) -> DataFrame:
+    return lanes.requirement_lanes(_ds(spark, root))

@@ -8,7 +8,8 @@ from tests.conftest import dataset_dir
 from tests.helpers import assert_same_rows, plan_text
 
 QUERIES = [
-    lanes.lane_balance, lanes.route_flows, lanes.lane_balance_by_duration, lanes.lane_package_mix, lanes.lane_order_counts, lanes.one_way_lanes,
+    lanes.lane_balance, lanes.route_flows, lanes.lane_balance_by_duration, lanes.lane_package_mix,
+    lanes.requirement_lanes, lanes.lane_order_counts, lanes.one_way_lanes,
     regions.inter_region_share, regions.duration_by_route, orders.routed_orders,
     orders.unknown_locations,
 ]
