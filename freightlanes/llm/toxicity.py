@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlanes.llm.labelled import TRAINING_ROWS, held_out, training_rows
+from freightlanes.llm.storage import stored
 
 BUCKETS = 1 << 20
 FACTORS = 8
@@ -122,24 +123,23 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margin(rows, features, len(texts)), -30, 30)))
 
 
-def informative(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Buckets whose presence in a text depends on its label (chi-squared test)."""
-    n, positive = len(labels), labels.sum()
-    seen = np.bincount(buckets, minlength=BUCKETS).astype(float)
-    both = np.bincount(buckets, labels[rows], BUCKETS)
-    spread = seen * (n - seen) * positive * (n - positive)
-    chi = np.divide(n * (n * both - seen * positive) ** 2, spread, out=np.zeros(BUCKETS), where=spread > 0)
-    return np.flatnonzero((seen >= MIN_TEXTS) & (chi >= MIN_CHI_SQUARED))
+def informative(seen: np.ndarray, positive: np.ndarray, texts: int, share: float) -> np.ndarray:
+    """Which terms depend on the label (chi-squared test).
 
+    Each was in ``seen`` of the ``texts``, ``positive`` of them toxic, as is a ``share`` of all.
+    """
+    expected = seen * share
+    spread = expected * (1 - share) * (1 - seen / max(1, texts))
+    chi = np.divide((positive - expected) ** 2, spread, out=np.zeros(len(seen)), where=spread > 0)
+    return (seen >= MIN_TEXTS) & (chi >= MIN_CHI_SQUARED)
 
-def fit(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
-    """Fit by Adam over all rows at once: logistic loss and a squared penalty."""
-    used = informative(rows, buckets, labels)
-    feature = np.full(BUCKETS, -1)
-    feature[used] = np.arange(len(used))
-    keep = feature[buckets] >= 0
-    rows, features = rows[keep], feature[buckets[keep]]
-    n, m = len(labels), len(used)
+
+def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, feature: np.ndarray) -> FactorizationMachine:
+    """Fit by Adam over all rows at once: logistic loss and a squared penalty.
+
+    Text ``rows[i]`` has the feature ``features[i]``; ``feature`` gives the feature of each bucket.
+    """
+    n, m = len(labels), int(feature.max()) + 1
     share = (labels.sum() + 0.5) / (n + 1)
     # One array holds the bias, the weights and the factors, which start small.
     value = np.concatenate([[np.log(share / (1 - share))], np.zeros(m), np.random.default_rng(0).normal(0, 0.05, m * FACTORS)])
@@ -175,12 +175,42 @@ def train(
                 "label": batch.column("_label"), "buckets": pa.array([p.tobytes() for p in parts], pa.binary()),
             })
 
+    def count(batches):
+        seen, positive = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for toxic, raw in zip(batch.column("label").to_pylist(), batch.column("buckets").to_pylist(), strict=True):
+                found = np.frombuffer(raw, np.int32)  # each bucket once
+                seen[found] += 1
+                positive[found] += toxic
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"bucket": used, "seen": seen[used], "positive": positive[used]})
+
     known = training_rows(docs.select(id_col, F.col(text).alias("_text")), labels, label, id_col, training_limit)
-    found = known.select("_text", "_label").mapInArrow(encode, "label int, buckets binary").toPandas()
-    buckets = [np.frombuffer(b, np.int32) for b in found["buckets"]]
-    rows = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets]) if buckets else np.zeros(0, np.int64)
-    joined = np.concatenate(buckets).astype(np.int64) if buckets else np.zeros(0, np.int64)
-    return fit(rows, joined, found["label"].to_numpy(np.float64))
+    encoded = stored(known.select("_text", "_label").mapInArrow(encode, "label int, buckets binary"), "terms")
+    texts, share = encoded.agg(F.count("label"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    counts = (
+        encoded.mapInArrow(count, "bucket long, seen long, positive long")
+        .groupBy("bucket")
+        .agg(F.sum("seen").alias("seen"), F.sum("positive").alias("positive"))
+        .where(F.col("seen") >= MIN_TEXTS)
+        .orderBy("bucket")
+        .toPandas()  # one row per bucket at most
+    )
+    used = counts["bucket"].to_numpy(np.int64)[informative(counts["seen"].to_numpy(float), counts["positive"].to_numpy(float), texts, share)]
+    feature = np.full(BUCKETS, -1, np.int32)
+    feature[used] = np.arange(len(used))
+
+    def select(batches):
+        for batch in batches:
+            found = [feature[np.frombuffer(raw, np.int32)] for raw in batch.column("buckets").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "label": batch.column("label"), "features": pa.array([f[f >= 0].tobytes() for f in found], pa.binary()),
+            })
+
+    examples = encoded.mapInArrow(select, "label int, features binary").toPandas()
+    features = [np.frombuffer(raw, np.int32) for raw in examples["features"]]
+    rows = np.repeat(np.arange(len(features)), np.array([len(f) for f in features], np.int64))
+    return fit(rows, np.concatenate([np.zeros(0, np.int64), *features]), examples["label"].to_numpy(np.float64), feature)
 
 
 def with_score(docs: DataFrame, model: FactorizationMachine, text: str = "text", out: str = "score") -> DataFrame:
