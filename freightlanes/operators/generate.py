@@ -48,9 +48,17 @@ def code_of(ident: Column, length: int, seed: int, tag: str) -> Column:
     return F.array_join(F.transform(digits, lambda d: F.char(F.lit(97) + d)), "")
 
 
+def code_length(count: int, shortest: int) -> int:
+    """Letters needed for ``count`` distinct codes, at least ``shortest``."""
+    length = shortest
+    while 26**length < count:
+        length += 1
+    return length
+
+
 def generate_regions(spark: SparkSession, n_regions: int, seed: int = 42) -> DataFrame:
     ids = spark.range(n_regions)
-    return ids.select(code_of(F.col("id"), 2, seed, "region").alias("region"), F.col("id").alias("line_no"))
+    return ids.select(code_of(F.col("id"), code_length(n_regions, 2), seed, "region").alias("region"), F.col("id").alias("line_no"))
 
 
 def _region_number(ident: Column, seed: int, n_regions: int) -> Column:
@@ -65,7 +73,7 @@ def generate_locations(
     ids = spark.range(n_locations)
     return ids.select(
         code_of(F.col("id"), 6, seed, "location").alias("location"),
-        code_of(_region_number(F.col("id"), seed, n_regions), 2, seed, "region").alias("region"),
+        code_of(_region_number(F.col("id"), seed, n_regions), code_length(n_regions, 2), seed, "region").alias("region"),
         F.col("id").alias("line_no"),
     )
 

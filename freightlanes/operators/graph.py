@@ -11,6 +11,8 @@ every few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def _settle(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> Data
     return df
 
 
-def region_components(ds: Dataset, max_rounds: int = 1000) -> DataFrame:
+def region_components(ds: Dataset) -> DataFrame:
     """Each region with the smallest region code reachable from it over
     inter-region traffic in either direction (label propagation).
 
@@ -69,7 +71,7 @@ def region_components(ds: Dataset, max_rounds: int = 1000) -> DataFrame:
         _vertices(edges).select("region", F.col("region").alias("component")).persist().checkpoint()
     )
     edges.unpersist()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         new = _settle(
             undirected.join(labels, undirected["src"] == labels["region"])
             .groupBy(F.col("dst").alias("region"))
@@ -88,7 +90,7 @@ def region_components(ds: Dataset, max_rounds: int = 1000) -> DataFrame:
     return labels
 
 
-def region_hop_distances(ds: Dataset, max_rounds: int = 1000) -> DataFrame:
+def region_hop_distances(ds: Dataset) -> DataFrame:
     """Fewest hops from each region to each region reachable over used
     routes (breadth-first from all sources at once); rounds are bounded by
     the graph diameter."""
@@ -107,7 +109,7 @@ def region_hop_distances(ds: Dataset, max_rounds: int = 1000) -> DataFrame:
         .checkpoint()
     )
     known = frontier
-    for hops in range(2, max_rounds + 1):
+    for hops in count(2):
         step = _settle(
             frontier.join(edges, frontier["target"] == edges["src"])
             .select("source", F.col("dst").alias("target"))
@@ -129,7 +131,6 @@ def region_pagerank(
     ds: Dataset,
     damping: float = 0.85,
     tolerance: float = 1e-11,
-    max_rounds: int = 500,
     rounds_per_block: int = CHECKPOINT_EVERY,
 ) -> DataFrame:
     """PageRank over shipped weight: edge probabilities proportional to
@@ -175,13 +176,11 @@ def region_pagerank(
             ).alias("rank"),
         )
 
-    ranks = vertices.select("region", F.lit(1.0 / n).alias("rank")).persist().checkpoint()
-    done = 0
-    while done < max_rounds:
+    ranks = vertices.select("region", F.lit(1.0 / max(1, n)).alias("rank")).persist().checkpoint()
+    while n:
         new = ranks
-        for _ in range(min(rounds_per_block, max_rounds - done)):
+        for _ in range(rounds_per_block):
             new = step(new)
-        done += rounds_per_block
         new = new.persist().checkpoint()
         moved = (
             new.join(ranks.withColumnRenamed("rank", "_old"), "region")

@@ -132,7 +132,7 @@ def heaviest_orders(shipments: DataFrame, k: int = 100) -> DataFrame:
 
 def order_weight_histogram(shipments: DataFrame, bucket: int = 10) -> DataFrame:
     """Orders per weight bucket ``[low, low + bucket)``."""
-    low = (F.floor(order_weight() / F.lit(bucket)) * F.lit(bucket)).cast("bigint")
+    low = (order_weight() - F.pmod(order_weight(), F.lit(bucket))).cast("bigint")
     return shipments.groupBy(low.alias("bucket_low")).agg(F.count(F.lit(1)).alias("n_orders"))
 
 
@@ -174,8 +174,8 @@ def repeated_orders(shipments: DataFrame) -> DataFrame:
 def sample_orders(ds: Dataset, n: int = 2, seed: int = 42) -> DataFrame:
     """``n`` orders drawn without replacement, with their regions.
 
-    Rows are ranked by a seeded hash of their values (a second hash breaks
-    collisions), so the same seed gives the same rows under any
+    Rows are ranked by two seeded hashes of their values, then by the values
+    (hashes skip NULLs, so a NULL and an empty list can tie), so the same seed gives the same rows under any
     partitioning; identical rows may both be drawn, as separate orders."""
     cols = [F.col(c) for c in ORDER_COLUMNS]
     drawn = (
@@ -184,7 +184,7 @@ def sample_orders(ds: Dataset, n: int = 2, seed: int = 42) -> DataFrame:
             row_hash(seed, *cols).alias("_h1"),
             row_hash(seed + 1, *cols).alias("_h2"),
         )
-        .orderBy("_h1", "_h2")
+        .orderBy("_h1", "_h2", *cols)
         .limit(n)
         .drop("_h1", "_h2")
     )

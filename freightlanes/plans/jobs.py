@@ -97,7 +97,7 @@ def lane_report_job(
 ) -> str:
     """Parse and check order lines, set aside bad lines and unknown
     locations, and store the four lane reports plus the set-aside lines
-    (``<id>/reports`` and ``<id>/rejects``); returns the id.
+    (under ``<id>`` and ``<id>-rejects``); returns the id.
 
     With ``on_error="fail"`` the job stores nothing and raises
     :class:`RejectedInput` when any line is malformed or names an unknown
@@ -135,11 +135,11 @@ def lane_report_job(
             "region_a", "region_b", "forward_weight", "reverse_weight",
             (F.col("region_a") == F.col("region_b")).alias("is_intra"),
         )
-        write_result(lane_reports(lanes), results_root, f"{rid}/reports")
+        write_result(lane_reports(lanes), results_root, rid)
         rejects = lines.where(F.col("reason").isNotNull()).select(
             "file_path", "line_no", "line", "reason"
         )
-        write_result(rejects, results_root, f"{rid}/rejects")
+        write_result(rejects, results_root, f"{rid}-rejects")
     finally:
         summary.unpersist()
     return rid

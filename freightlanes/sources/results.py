@@ -9,7 +9,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from freightlanes.session import matching_paths
 
 
 class ResultNotFound(LookupError):
@@ -38,10 +39,9 @@ def write_result(df: DataFrame, results_root: str, result_id: str, fmt: str = "p
 def read_result(
     spark: SparkSession, results_root: str, result_id: str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Load the whole folder of a stored result; a missing id raises
-    :class:`ResultNotFound`."""
+    """Load the whole folder of a stored result; an id that is
+    missing or whose write did not finish raises :class:`ResultNotFound`."""
     path = result_path(results_root, result_id)
-    try:
-        return spark.read.text(path) if fmt == "text" else spark.read.parquet(path)
-    except AnalysisException as exc:
-        raise ResultNotFound(result_id) from exc
+    if not matching_paths(spark, f"{path}/_SUCCESS"):
+        raise ResultNotFound(result_id)
+    return spark.read.text(path) if fmt == "text" else spark.read.parquet(path)

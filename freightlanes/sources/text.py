@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from freightlanes.functions.lines import format_order_line, unwritable_reason
 from freightlanes.schema import ORDER_COLUMNS, Dataset
+from freightlanes.session import matching_paths
 
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
 
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines are numbered within their split (one window group per split),
     and each split's offset is the number of lines in the earlier splits
     of its file (a prefix sum over one row per split)."""
-    raw = spark.read.schema(_TEXT).text(path).select(
+    raw = spark.read.schema(_TEXT).text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
@@ -121,6 +122,9 @@ def export_dataset(ds: Dataset, root: str) -> DataFrame:
     ``relation, line``.  Orders that cannot be written go to
     ``rejects/`` as Parquet."""
     base = root.rstrip("/")
+    spark = ds.shipments.sparkSession
+    if taken := matching_paths(spark, f"{base}/*"):
+        raise FileExistsError(f"{root} already holds {taken[0]}")
     orders, rejects = order_lines_of(ds.shipments)
     parts = {
         "regions": region_lines(ds.regions),
@@ -130,10 +134,9 @@ def export_dataset(ds: Dataset, root: str) -> DataFrame:
     for name, lines in parts.items():
         lines.write.mode("errorifexists").text(f"{base}/{name}")
     rejects.write.mode("errorifexists").parquet(f"{base}/rejects")
-    spark = ds.shipments.sparkSession
     written = None
     for name in parts:
-        part = spark.read.schema(_TEXT).text(f"{base}/{name}").select(
+        part = spark.read.schema(_TEXT).text(f"{base}/{name}", lineSep="\n").select(
             F.lit(name).alias("relation"), F.col("value").alias("line")
         )
         written = part if written is None else written.unionByName(part)

@@ -83,5 +83,5 @@ def test_lane_job_fails_on_bad_lines_when_asked(spark, scratch):
     with pytest.raises(RejectedInput):
         lane_report_job(ds.locations, lines, scratch, "strict", on_error="fail")
     rid = lane_report_job(ds.locations, lines, scratch, "lenient")
-    assert read_result(spark, scratch, f"{rid}/rejects").count() == 1
-    assert read_result(spark, scratch, f"{rid}/reports").where("report = 'high'").count() == 2
+    assert read_result(spark, scratch, f"{rid}-rejects").count() == 1
+    assert read_result(spark, scratch, rid).where("report = 'high'").count() == 2
