@@ -55,8 +55,10 @@ def plan(
     but keep their rows.  Documents are chosen in the order of a seeded hash until the target is met;
     the last one is taken in part.  Reruns choose the same.  Null texts have no words, and a
     null source is a source.  Equal rows are treated alike, so a repeated row can overshoot its
-    source's target by as much as its own size.
+    source's target by as much as its own size.  A column of ``docs`` that is named like one of the
+    added ones is replaced.
     """
+    docs = docs.drop("size", "source_size", "target", "copies", "part")
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.xxhash64(text))
     sized = docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
         "_place", place
@@ -103,16 +105,22 @@ def plan(
     )
 
 
-def mixed(docs: DataFrame, weights: DataFrame, text: str = "text", **options) -> DataFrame:
+def mixed(
+    docs: DataFrame, weights: DataFrame, epochs: float = 3.0, seed: int = 0,
+    id_col: str = "doc_id", text: str = "text", source: str = "source",
+) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the plan says.
 
     A document taken in part ends after its last chosen word; ``n_chars``, if there is such a
     column, is then counted anew.
     """
-    planned = plan(docs, weights, text=text, **options)
+    # Renamed, so that no column can clash with those of the plan.
+    inner = docs.select(*[F.col(c).alias(f"_doc_{c}") for c in docs.columns])
+    planned = plan(inner, weights, epochs, seed, f"_doc_{id_col}", f"_doc_{text}", f"_doc_{source}")
+    content, columns = f"_doc_{text}", [F.col(f"_doc_{c}").alias(c) for c in docs.columns]
     whole = planned.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("part").cast("int")), "")
-    part = planned.where("part > 0").withColumn(text, start)
+    start = F.array_join(F.slice(F.regexp_extract_all(content, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("part").cast("int")), "")
+    part = planned.where("part > 0").withColumn(content, start)
     if "n_chars" in docs.columns:
-        part = part.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return whole.select(*docs.columns).unionByName(part.select(*docs.columns))
+        part = part.withColumn("_doc_n_chars", F.length(content).cast(docs.schema["n_chars"].dataType))
+    return whole.select(*columns).unionByName(part.select(*columns))
