@@ -63,6 +63,10 @@ def file_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.file_ingest_audit(_order_lines(spark, root), region_lookup(_locations(spark, root)))
 
 
+def unknown_location_weight_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_location_weight_by_file(_order_lines(spark, root), region_lookup(_locations(spark, root)))
+
+
 def summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the count job and return the four stored lines."""
     store = scratch_path(spark, "results")

@@ -5,6 +5,7 @@ import pytest
 from freightlanes.operators.generate import generate_locations, generate_regions
 from freightlanes.operators.ordered import row_numbers
 from freightlanes.operators.orders import order_weight_histogram, sample_orders
+from freightlanes.operators.quality import unknown_location_weight_by_file
 from freightlanes.plans.jobs import lane_report_job
 from freightlanes.schema import ORDERS
 from freightlanes.sources import results, text
@@ -62,6 +63,17 @@ def test_export_refuses_a_folder_with_order_files(spark, tmp_path):
         text.export_dataset(golden(spark), str(tmp_path))
 
 
+def test_weight_of_unknown_locations_per_file(spark):
+    # Made-up lines; "zz" codes are in no location list.
+    made = [
+        ("f1", 0, "zza\tzzb\t1\t\t1,1,1,5"), ("f1", 1, "zza\tzza\t1\t\t1,1,1,7"), ("f1", 2, "la1\tzzc\t1\t\t1,1,1,2"),
+        ("f1", 3, "la1\tlb1\t1\t\t1,1,1,100"), ("f2", 0, "la1\tlb1\t1\t\t1,1,1,3"), ("f3", 0, "zza bad"),
+    ]
+    lines = spark.createDataFrame([(*m, None) for m in made], "file_path string, line_no long, line string, file_time timestamp")
+    found = unknown_location_weight_by_file(lines, golden(spark).lookup).collect()
+    assert sorted(map(tuple, found)) == [("f1", 3, 14, 3), ("f2", 0, 0, 0), ("f3", 0, 0, 0)]
+
+
 def test_row_numbers_follow_the_order_over_all_ranges(spark):
     numbered = row_numbers(spark.range(1000).selectExpr("999 - id AS id"), ["id"], "n", ranges=7)
     assert numbered.where("n <> id + 1").count() == 0 and numbered.count() == 1000
