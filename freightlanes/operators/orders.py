@@ -64,19 +64,17 @@ def unknown_locations(ds: Dataset) -> DataFrame:
 def location_end_counts(shipments: DataFrame, with_weight: bool = False) -> DataFrame:
     """Per code seen as origin or destination: orders (and weight) sent and
     received.  An order from a code to itself counts in both."""
-    w = order_weight() if with_weight else _zero()
-    sent = shipments.select(
-        F.col("origin").alias("location"),
-        _one().alias("s"), w.alias("ws"), _zero().alias("r"), _zero().alias("wr"),
-    )
-    received = shipments.select(
-        F.col("destination").alias("location"),
-        _zero().alias("s"), _zero().alias("ws"), _one().alias("r"), w.alias("wr"),
-    )
+    weight = order_weight() if with_weight else _zero()
+    sent = F.struct(F.col("origin").alias("location"), _one().alias("s"), "w", _zero().alias("r"))
+    received = F.struct(F.col("destination").alias("location"), _zero().alias("s"), "w", _one().alias("r"))
+    ends = shipments.select("origin", "destination", weight.alias("w")).select(F.inline(F.array(sent, received)))
     aggs = [F.sum("s").alias("n_sent"), F.sum("r").alias("n_received")]
     if with_weight:
-        aggs += [F.sum("ws").alias("weight_sent"), F.sum("wr").alias("weight_received")]
-    return sent.unionByName(received).groupBy("location").agg(*aggs)
+        aggs += [
+            F.sum(F.col("w") * F.col("s")).alias("weight_sent"),
+            F.sum(F.col("w") * F.col("r")).alias("weight_received"),
+        ]
+    return ends.groupBy("location").agg(*aggs)
 
 
 def location_traffic(shipments: DataFrame) -> DataFrame:

@@ -8,15 +8,12 @@ same rows:
   locations relation, see :class:`~freightlanes.operators.lookup.RegionLookup`):
   two broadcast hash joins that share one broadcast exchange, so the orders
   are never shuffled for routing.
-* **Salted shuffle join** otherwise.  One location (a hub) may send a large
-  share of all orders, so a plain sort-merge join would put all of its rows
-  in one task.  The heaviest keys are found with a bounded top-k aggregate;
-  their rows are spread over ``salt_buckets`` sub-keys and their lookup rows
-  are replicated to every sub-key.  Other keys keep sub-key 0.  The sub-key
-  is a hash of the row's own values, so a retried task salts every row
-  the same way.  Identical rows would share a sub-key, so rows that are
-  not known to be unique are first collapsed into one row with a copy
-  count (a map-side aggregate) and expanded again after the joins.
+* **Shuffle join** otherwise.  One location (a hub) may send a large share of
+  all orders, so a plain join would put all of its rows in one task.  A code
+  is *hot* when it has more rows than an even share of one task.  So there are
+  never more hot codes than shuffle partitions, and their lookup rows are
+  broadcast.  Rows with a hot code, or with none, have nothing left to find in the
+  shuffle join and are spread evenly over its tasks.
 
 Aggregating reports route *additive measures* (:func:`route_measures`): on
 the shuffle path the orders are first pre-aggregated per location pair,
@@ -29,54 +26,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlanes.operators.lookup import RegionLookup
+from freightlanes.session import shuffle_partitions
 
-DEFAULT_SALT_BUCKETS = 64
-DEFAULT_HOT_KEYS = 32
 
+def hot_codes(rows: DataFrame, key: str) -> DataFrame:
+    """The codes of ``key`` with more rows than an even share of one shuffle task, as ``code``.
 
-def _hot_keys(rows: DataFrame, key: str, k: int) -> DataFrame:
-    """At most ``k`` keys carrying the most rows: a partial aggregate of one
-    column, then a bounded top-k, so the result is safe to broadcast."""
-    return (
-        rows.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .orderBy(F.desc("_size"), F.asc(key))
-        .limit(k)
-        .select(key, F.lit(True).alias("_hot"))
-    )
+    Fewer codes than shuffle partitions can have that many, so the result is safe to broadcast."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("code")).agg(F.count(F.lit(1)).alias("_size"))
+    total = rows.agg(F.count(F.lit(1)).alias("_total"))
+    return sizes.crossJoin(F.broadcast(total)).where(F.col("_size") * tasks > F.col("_total")).select("code")
 
 
-def _join_region(
-    rows: DataFrame,
-    lookup: RegionLookup,
-    key: str,
-    region_col: str,
-    salt_buckets: int,
-    hot: DataFrame | None,
+def join_region(
+    rows: DataFrame, table: DataFrame, key: str, region_col: str, hot: DataFrame | None = None
 ) -> DataFrame:
-    side = lookup.table.select(F.col("location").alias(key), F.col("region").alias(region_col))
-    if hot is None:
-        return rows.join(F.broadcast(side), key, "left")
-    values = [F.col(c) for c in rows.columns]
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*values), F.lit(salt_buckets))).otherwise(
-        F.lit(0)
-    )
-    salted_rows = (
-        rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_hot")
-    )
-    salted_side = (
-        side.join(F.broadcast(hot), key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
+    """``rows`` plus the region of the location in ``key``, by a shuffle join with the lookup ``table``.
+
+    Rows whose code is in ``hot`` (a small table of ``code``) get their region from a broadcast.  They and
+    the rows without a code take a NULL join key and a bucket of their own.  The bucket depends on the row and its
+    partition, so equal rows of different partitions part, and a retried task deals its rows the same way."""
+    columns = rows.columns
+    regions = table.select(F.col("location").alias("_code"), F.col("region").alias("_region"))
+    settled = F.col(key).isNull()
+    found = F.col("_region")
+    marked = rows
+    if hot is not None:
+        near = hot.join(regions, hot["code"] == regions["_code"], "left").select(
+            F.col("code").alias("_hot"), F.col("_region").alias("_hot_region")
         )
-        .drop("_hot")
-    )
-    return salted_rows.join(salted_side, [key, "_salt"], "left").drop("_salt")
+        marked = rows.join(F.broadcast(near), F.col(key) == F.col("_hot"), "left")
+        settled = settled | F.col("_hot").isNotNull()
+        found = F.coalesce("_hot_region", "_region")
+    own_bucket = F.xxhash64(*[F.col(c) for c in columns], F.spark_partition_id())
+    keyed = marked.withColumns({
+        "_code": F.when(~settled, F.col(key)),
+        "_bucket": F.when(settled, own_bucket).otherwise(F.xxhash64(key)),
+    })
+    side = regions.withColumn("_bucket", F.xxhash64("_code"))
+    return keyed.join(side, ["_code", "_bucket"], "left").select(*columns, found.alias(region_col))
 
 
 def attach_regions(
@@ -84,35 +73,22 @@ def attach_regions(
     lookup: RegionLookup,
     origin: str = "origin",
     destination: str = "destination",
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    hot_keys: int = DEFAULT_HOT_KEYS,
     key_source: DataFrame | None = None,
-    unique_rows: bool = False,
 ) -> DataFrame:
     """``orders`` plus ``origin_region`` and ``dest_region`` (NULL when that
     end has no region).  No row is lost or repeated.
 
-    On the shuffle path the heaviest origins and destinations are counted
-    on ``key_source`` (default ``orders``) before any join, each from a
-    scan of its one key column with map-side counting.  Unless
-    ``unique_rows`` says no two rows are equal, identical rows are joined
-    once and expanded back to their number of copies."""
-    columns = orders.columns
-    if lookup.broadcastable:
-        with_origin = _join_region(orders, lookup, origin, "origin_region", salt_buckets, None)
-        routed = _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, None)
-        return routed.select(*columns, "origin_region", "dest_region")
-    keys = key_source if key_source is not None else orders
-    hot_origin = _hot_keys(keys.select(F.col(origin).alias(origin)), origin, hot_keys)
-    hot_dest = _hot_keys(keys.select(F.col(destination).alias(destination)), destination, hot_keys)
-    rows = orders if unique_rows else orders.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    with_origin = _join_region(rows, lookup, origin, "origin_region", salt_buckets, hot_origin)
-    routed = _join_region(with_origin, lookup, destination, "dest_region", salt_buckets, hot_dest)
-    if unique_rows:
-        return routed.select(*columns, "origin_region", "dest_region")
-    return routed.select(
-        *columns, "origin_region", "dest_region", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")
-    ).drop("_copy")
+    On the shuffle path the hot codes of each end are counted on ``key_source``
+    (default ``orders``), from a scan of its one key column with map-side counting."""
+    routed = orders
+    for key, region_col in ((origin, "origin_region"), (destination, "dest_region")):
+        if lookup.broadcastable:
+            side = lookup.table.select(F.col("location").alias(key), F.col("region").alias(region_col))
+            routed = routed.join(F.broadcast(side), key, "left")
+        else:
+            hot = hot_codes(orders if key_source is None else key_source, key)
+            routed = join_region(routed, lookup.table, key, region_col, hot)
+    return routed.select(*orders.columns, "origin_region", "dest_region")
 
 
 def route_measures(
@@ -120,8 +96,6 @@ def route_measures(
     lookup: RegionLookup,
     measures: dict[str, Column],
     keep_unrouted: bool = False,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    hot_keys: int = DEFAULT_HOT_KEYS,
     keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Additive per-order measures with the regions of both ends.
@@ -139,10 +113,7 @@ def route_measures(
         rows = rows.groupBy("origin", "destination", *keys).agg(
             *[F.sum(name).alias(name) for name in measures]
         )
-    routed = attach_regions(
-        rows, lookup, salt_buckets=salt_buckets, hot_keys=hot_keys, key_source=orders,
-        unique_rows=not lookup.broadcastable,
-    )
+    routed = attach_regions(rows, lookup)
     if not keep_unrouted:
         routed = routed.where(F.col("origin_region").isNotNull() & F.col("dest_region").isNotNull())
     return routed

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -66,7 +66,7 @@ LANES = T.StructType(
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 
 # Above this many location rows the region lookup is not broadcast; routing
-# falls back to pre-aggregated, salted shuffle joins (see operators.routing).
+# falls back to pre-aggregated shuffle joins (see operators.routing).
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -84,7 +84,6 @@ class Dataset:
     shipments: DataFrame
     order_lines: DataFrame | None = None
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def lookup(self):

@@ -1,6 +1,8 @@
 """Physical plans have the intended shape."""
 
-from freightlanes.operators import lanes, reports
+import re
+
+from freightlanes.operators import lanes, orders, reports
 from freightlanes.sources.tables import load_dataset
 from tests.conftest import dataset_dir
 from tests.helpers import plan_text
@@ -16,7 +18,9 @@ def test_lane_report_plan(spark):
     assert plan.count("shipments.parquet]") == 1
     assert "ReadSchema: struct<origin:string,destination:string,packages:array<struct<weight:bigint>>>" in plan
     # Routing shuffles no order: only the partial lane aggregate is exchanged.
-    assert plan.count("Exchange hashpartitioning") == 0 or "ReusedExchange" in plan
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: hashpartitioning", plan)
+    assert shuffled
+    assert not any("packages" in columns or "destination" in columns for columns in shuffled)
 
 
 def test_lookup_filters_reach_the_scan(spark):
@@ -25,14 +29,17 @@ def test_lookup_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(region), IsNotNull(location)]" in plan
 
 
-def test_salted_routing_is_retry_safe(spark):
-    from freightlanes.operators import orders
-
+def test_shuffle_routing_is_retry_safe(spark):
     ds = load_dataset(spark, dataset_dir("sf0.01"), with_order_lines=False, broadcast_max_rows=0)
     for df in (lanes.lane_balance(ds), orders.routed_orders(ds)):
         plan = plan_text(df, "extended")
-        assert "_salt" in plan
-        # Salts come from row values, never from positions that a retried
-        # task could assign differently.
+        # Buckets come from row values and the partition, never from positions
+        # that a retried task could assign differently.
+        assert "_bucket" in plan
         assert "monotonically_increasing_id" not in plan
         assert "rand(" not in plan
+
+
+def test_location_traffic_reads_the_orders_once(spark):
+    ds = load_dataset(spark, dataset_dir("sf0.01"), with_order_lines=False)
+    assert plan_text(orders.location_traffic(ds.shipments)).count("shipments.parquet]") == 1

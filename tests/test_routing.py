@@ -1,11 +1,16 @@
-"""The broadcast and the salted shuffle routing give the same rows."""
+"""The broadcast and the shuffle routing give the same rows, and hot groups are spread over tasks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightlanes.operators import lanes, orders, regions
-from freightlanes.sources.tables import load_dataset
+from freightlanes.operators.lookup import region_lookup
+from freightlanes.operators.quality import file_ingest_audit, rejected_orders
+from freightlanes.operators.routing import attach_regions
+from freightlanes.sources.tables import load_dataset, read_table
 from tests.conftest import dataset_dir
-from tests.helpers import assert_same_rows, plan_text
+from tests.fixtures import M, S, dataset
+from tests.helpers import assert_same_rows
 
 QUERIES = [
     lanes.lane_balance, lanes.route_flows, lanes.lane_balance_by_duration, lanes.lane_package_mix,
@@ -24,16 +29,46 @@ def test_shuffle_path_matches_broadcast_path(spark, query):
     assert_same_rows(query(large).collect(), query(small).collect())
 
 
-def test_hub_is_salted(spark):
-    ds = load_dataset(spark, dataset_dir("odd"), with_order_lines=False, broadcast_max_rows=0)
-    assert "_salt" in plan_text(orders.routed_orders(ds))
+def largest_task(df):
+    """The most rows that one partition of ``df`` holds."""
+    sizes = df.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return sizes.agg(F.max("count")).first()[0]
 
 
-def test_line_checks_agree_on_both_paths(spark):
-    from freightlanes.operators.lookup import region_lookup
-    from freightlanes.operators.quality import file_ingest_audit, rejected_orders
-    from freightlanes.sources.tables import read_table
+@pytest.fixture
+def fixed_tasks(spark):
+    """Shuffles keep all their partitions, so that the spread of rows shows."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_one_pair_is_spread_over_tasks(spark, fixed_tasks):
+    ds = hub_dataset(spark)
+    pair = ds.shipments.select("origin", "destination", "duration").repartition(16)
+    routed = attach_regions(pair, region_lookup(ds.locations, broadcast_max_rows=0))
+    assert routed.count() == 4000
+    assert largest_task(routed) < 2000
+
+
+def test_malformed_lines_are_spread_over_tasks(spark, fixed_tasks):
+    ds = hub_dataset(spark)
+    # Made-up lines, none of which has the five fields of an order.
+    lines = spark.range(4000).select(
+        F.lit("f").alias("file_path"), F.col("id").alias("line_no"), F.lit("no order").alias("line"),
+        F.lit(None).cast("timestamp").alias("file_time"),
+    )
+    rejected = rejected_orders(lines, region_lookup(ds.locations, broadcast_max_rows=0))
+    assert rejected.count() == 4000
+    assert largest_task(rejected) < 1000
 
+
+def hub_dataset(spark):
+    """Made-up orders that all go from one location to another."""
+    return dataset(spark, ["aa", "bb"], [("l0", "aa"), ("l1", "bb")], [(0, "l0", "l1", 1, [], [S])] * 4000)
+
+
+def test_line_checks_agree_on_both_paths(spark):
     root = dataset_dir("odd")
     lines, locations = read_table(spark, root, "order_lines"), read_table(spark, root, "locations")
     small, large = region_lookup(locations), region_lookup(locations, broadcast_max_rows=0)
@@ -42,10 +77,6 @@ def test_line_checks_agree_on_both_paths(spark):
 
 
 def test_hub_and_copies_route_the_same_on_both_paths(spark):
-    from freightlanes.operators.lookup import region_lookup
-    from freightlanes.operators.routing import attach_regions
-    from tests.fixtures import S, M, dataset
-
     regions = ["aa", "bb", "cc"]
     locations = [(f"l{i}", regions[i % 3]) for i in range(30)]
     # Made-up orders: a third are copies of one order, a third leave hub l0.
@@ -56,7 +87,6 @@ def test_hub_and_copies_route_the_same_on_both_paths(spark):
     orders = ds.shipments.select("origin", "destination", "duration")
     small = region_lookup(ds.locations)
     large = region_lookup(ds.locations, broadcast_max_rows=0)
-    got = attach_regions(orders, large, hot_keys=2, salt_buckets=8)
-    assert "_copies" in plan_text(got)
+    got = attach_regions(orders, large)
     assert_same_rows(got.collect(), attach_regions(orders, small).collect())
     assert got.count() == 900
