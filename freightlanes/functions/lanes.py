@@ -32,10 +32,3 @@ def forward_part(value: Column) -> Column:
 def reverse_part(value: Column) -> Column:
     """``value`` when the row goes in reverse, else 0."""
     return F.when(is_forward(), F.lit(0)).otherwise(value)
-
-
-def route_label(origin_region="origin_region", dest_region="dest_region") -> Column:
-    """A display label of a directed route, ``origin->destination``.  Keys
-    are always the two region columns, so codes of any length stay
-    distinct."""
-    return F.concat_ws("->", F.col(origin_region), F.col(dest_region))

@@ -4,9 +4,8 @@ Vertices are the regions that are an end of a routed order; edges come from
 the route aggregate (one row per directed region pair), so the graph size
 depends on the region dimension, not on the number of orders.  Every
 algorithm is an iterative DataFrame job: each round is a join plus an
-aggregate, the round's result is persisted and materialized by the
-convergence check, and lineage is cut with a reliable ``checkpoint()``
-every few rounds.
+aggregate, and its small result is stored with a reliable ``checkpoint()``,
+which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -19,10 +18,7 @@ from pyspark.sql import functions as F
 from freightlanes.functions.orders import order_weight
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
-from freightlanes.session import checkpoint_root
-
-CHECKPOINT_EVERY = 10
-
+from freightlanes.session import checkpointed
 
 def route_edges(ds: Dataset) -> DataFrame:
     """``src, dst, weight, n_orders`` per directed region pair."""
@@ -42,15 +38,6 @@ def _vertices(edges: DataFrame) -> DataFrame:
     )
 
 
-def _settle(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """Persist a round's result; every ``every`` rounds also checkpoint it
-    (from the persisted data) so lineage stays short."""
-    df = df.persist()
-    if round_no % every == 0:
-        df = df.checkpoint()
-    return df
-
-
 def region_components(ds: Dataset) -> DataFrame:
     """Each region with the smallest region code reachable from it over
     inter-region traffic in either direction (label propagation).
@@ -59,24 +46,14 @@ def region_components(ds: Dataset) -> DataFrame:
     round keeps each label and takes the smallest offer; each round
     references the previous labels once, and rounds are bounded by the
     graph diameter."""
-    checkpoint_root(ds.shipments.sparkSession)
-    edges = route_edges(ds).select("src", "dst").persist()
-    undirected = (
-        edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .persist()
-        .checkpoint()
-    )
-    labels = (
-        _vertices(edges).select("region", F.col("region").alias("component")).persist().checkpoint()
-    )
-    edges.unpersist()
-    for round_no in count(1):
-        new = _settle(
+    edges = checkpointed(route_edges(ds).select("src", "dst"))
+    undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    labels = _vertices(edges).select("region", F.col("region").alias("component"))
+    while True:
+        new = checkpointed(
             undirected.join(labels, undirected["src"] == labels["region"])
             .groupBy(F.col("dst").alias("region"))
-            .agg(F.min("component").alias("component")),
-            round_no,
+            .agg(F.min("component").alias("component"))
         )
         changed = (
             new.join(labels.withColumnRenamed("component", "_old"), "region")
@@ -94,35 +71,21 @@ def region_hop_distances(ds: Dataset) -> DataFrame:
     """Fewest hops from each region to each region reachable over used
     routes (breadth-first from all sources at once); rounds are bounded by
     the graph diameter."""
-    checkpoint_root(ds.shipments.sparkSession)
-    edges = (
-        route_edges(ds)
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .distinct()
-        .persist()
-        .checkpoint()
-    )
-    frontier = (
-        edges.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("hops"))
-        .persist()
-        .checkpoint()
-    )
+    edges = checkpointed(route_edges(ds).where(F.col("src") != F.col("dst")).select("src", "dst"))
+    frontier = edges.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("hops"))
     known = frontier
     for hops in count(2):
-        step = _settle(
+        step = checkpointed(
             frontier.join(edges, frontier["target"] == edges["src"])
             .select("source", F.col("dst").alias("target"))
             .where(F.col("source") != F.col("target"))
             .distinct()
             .join(known.select("source", "target"), ["source", "target"], "left_anti")
-            .withColumn("hops", F.lit(hops)),
-            hops,
-            every=4,
+            .withColumn("hops", F.lit(hops))
         )
         if step.limit(1).count() == 0:
             break
-        known = _settle(known.unionByName(step), hops, every=4)
+        known = checkpointed(known.unionByName(step))
         frontier = step
     return known.select("source", "target", F.col("hops").cast("int").alias("hops"))
 
@@ -131,7 +94,7 @@ def region_pagerank(
     ds: Dataset,
     damping: float = 0.85,
     tolerance: float = 1e-11,
-    rounds_per_block: int = CHECKPOINT_EVERY,
+    rounds_per_block: int = 10,
 ) -> DataFrame:
     """PageRank over shipped weight: edge probabilities proportional to
     weight, uniform teleport, and rank of vertices without outgoing weight
@@ -143,18 +106,14 @@ def region_pagerank(
     end.  The rank held by vertices without outgoing weight is one minus the
     rank passed along edges, taken with a window over the vertex set (one
     row per region, bounded by the region dimension)."""
-    spark = ds.shipments.sparkSession
-    checkpoint_root(spark)
-    edges = route_edges(ds).persist().checkpoint()
-    vertices = _vertices(edges).persist().checkpoint()
+    edges = checkpointed(route_edges(ds))
+    vertices = checkpointed(_vertices(edges))
     n = vertices.count()
     weighted = edges.where((F.col("src") != F.col("dst")) & (F.col("weight") > 0))
     out_weight = weighted.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = (
+    links = checkpointed(
         weighted.join(out_weight, "src")
         .select("src", "dst", (F.col("weight").cast("double") / F.col("_out")).alias("p"))
-        .persist()
-        .checkpoint()
     )
     everything = Window.partitionBy()
 
@@ -176,12 +135,12 @@ def region_pagerank(
             ).alias("rank"),
         )
 
-    ranks = vertices.select("region", F.lit(1.0 / max(1, n)).alias("rank")).persist().checkpoint()
+    ranks = vertices.select("region", F.lit(1.0 / max(1, n)).alias("rank"))
     while n:
         new = ranks
         for _ in range(rounds_per_block):
             new = step(new)
-        new = new.persist().checkpoint()
+        new = checkpointed(new)
         moved = (
             new.join(ranks.withColumnRenamed("rank", "_old"), "region")
             .agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))

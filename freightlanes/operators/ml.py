@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from freightlanes.functions.orders import PACKAGE_KINDS, kind_count, order_volume, order_weight, package_count
 from freightlanes.operators.routing import attach_regions
 from freightlanes.schema import Dataset
+from freightlanes.session import checkpointed
 
 NUMERIC_FEATURES = ["n_packages", "log_weight", "log_volume", "is_intra"] + [
     f"n_{k}" for k in PACKAGE_KINDS
@@ -64,18 +65,17 @@ def duration_classifier(
     )
     known = features.where(F.col("duration").isNotNull())
     train = known.where(F.col("_u") >= test_fraction)
-    label = StringIndexer(inputCol="duration_label", outputCol="label", handleInvalid="keep")
-    origin = StringIndexer(inputCol="origin_key", outputCol="origin_ix", handleInvalid="keep")
-    dest = StringIndexer(inputCol="dest_key", outputCol="dest_ix", handleInvalid="keep")
+    index = StringIndexer(inputCols=["duration_label", "origin_key", "dest_key"],
+                          outputCols=["label", "origin_ix", "dest_ix"], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["origin_ix", "dest_ix"], outputCols=["origin_vec", "dest_vec"],
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=["origin_vec", "dest_vec", *NUMERIC_FEATURES], outputCol="features")
     # All features are counts, sizes or indicators, so they are non-negative.
     model = NaiveBayes(modelType="multinomial", smoothing=smoothing)
-    pipeline = Pipeline(stages=[label, origin, dest, onehot, assemble, model])
+    pipeline = Pipeline(stages=[index, onehot, assemble, model])
     fitted = pipeline.fit(train.withColumn("duration_label", F.col("duration").cast("string")))
     back = IndexToString(inputCol="prediction", outputCol="predicted_label",
-                         labels=fitted.stages[0].labels)
+                         labels=fitted.stages[0].labelsArray[0])
     scored = back.transform(
         fitted.transform(features.withColumn("duration_label", F.coalesce(F.col("duration").cast("string"), F.lit("?"))))
     )
@@ -98,7 +98,7 @@ def region_traffic_clusters(ds: Dataset, k: int = 4, seed: int = 42) -> DataFram
     bounded dimension."""
     from freightlanes.operators.graph import route_edges
 
-    edges = route_edges(ds).where(F.col("src") != F.col("dst"))
+    edges = checkpointed(route_edges(ds).where(F.col("src") != F.col("dst")))
     sent = edges.groupBy("src").agg(F.sum("weight").alias("_total"))
     received = edges.groupBy("dst").agg(F.sum("weight").alias("_total"))
     out_share = edges.join(sent, "src").select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from freightlanes.functions.orders import order_weight
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
+from freightlanes.session import checkpointed
 
 def _one():
     return F.lit(1).cast("bigint")
@@ -184,7 +185,7 @@ def route_matrix_wide(ds: Dataset) -> DataFrame:
 
     The destination codes become column names, so they are gathered first
     (a distinct over the bounded region list) and passed to ``pivot``."""
-    routes = _routes(ds, weight=order_weight())
+    routes = checkpointed(_routes(ds, weight=order_weight()))
     dests = [r[0] for r in routes.select("dest_region").distinct().orderBy("dest_region").collect()]
     wide = routes.groupBy("origin_region").pivot("dest_region", dests).agg(F.sum("weight"))
     # Codes that differ only in case would clash as column names, so the

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlanes.operators.ordered import row_numbers, running_sum
 DEFAULT_MIN_RATIO = 0.33
 DEFAULT_TOP_UNBALANCED = 60
 DEFAULT_HIGH_BAND = 0.37
@@ -124,23 +125,18 @@ def _busiest_first():
 
 
 def ranked_lanes(lanes: DataFrame) -> DataFrame:
-    """Inter-region lanes by total, busiest first; distinct ranks.
-
-    The window has no partition key; the input is bounded by the number of
-    region pairs, so one task ranks it."""
-    w = Window.orderBy(*_busiest_first())
-    return lane_totals(lanes).withColumn("rank", F.row_number().over(w))
+    """Inter-region lanes by total, busiest first; distinct ranks."""
+    ranked = row_numbers(lane_totals(lanes), _busiest_first(), "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def cumulative_lane_share(lanes: DataFrame) -> DataFrame:
     """Running total and share of all inter-region weight, busiest first."""
-    w = Window.orderBy(*_busiest_first())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = lane_totals(lanes)
-    grand = totals.agg(F.sum("total_weight").alias("_grand"))
+    ranked = ranked_lanes(lanes)
+    grand = ranked.agg(F.sum("total_weight").alias("_grand"))
     return (
-        totals.withColumn("rank", F.row_number().over(w))
-        .withColumn("cumulative_weight", F.sum("total_weight").over(running).cast("bigint"))
+        running_sum(ranked, ["rank"], "total_weight", "cumulative_weight")
+        .withColumn("cumulative_weight", F.col("cumulative_weight").cast("bigint"))
         .crossJoin(F.broadcast(grand))
         .withColumn(
             "cumulative_share",
@@ -150,20 +146,45 @@ def cumulative_lane_share(lanes: DataFrame) -> DataFrame:
     )
 
 
+def _partners(lanes: DataFrame) -> DataFrame:
+    """Every inter-region lane from both of its ends: ``region, partner, total_weight``."""
+    a, b = F.col("region_a"), F.col("region_b")
+    ends = F.array(
+        F.struct(a.alias("region"), b.alias("partner"), "total_weight"),
+        F.struct(b.alias("region"), a.alias("partner"), "total_weight"),
+    )
+    return lane_totals(lanes).select(F.inline(ends))
+
+
 def top_partners_per_region(lanes: DataFrame, k: int = 3) -> DataFrame:
     """Each region's ``k`` partners with the largest lane total."""
-    totals = lane_totals(lanes)
-    both_ends = totals.select(
-        F.col("region_a").alias("region"), F.col("region_b").alias("partner"), "total_weight"
-    ).unionByName(
-        totals.select(
-            F.col("region_b").alias("region"), F.col("region_a").alias("partner"), "total_weight"
-        )
-    )
     w = Window.partitionBy("region").orderBy(F.desc("total_weight"), F.asc("partner"))
-    return both_ends.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return _partners(lanes).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def preview_lanes(lanes: DataFrame, n: int = 2) -> DataFrame:
     """Any ``n`` lanes; the first by region codes, so it is repeatable."""
     return lanes.orderBy("region_a", "region_b").limit(n)
+
+
+def relay_advice(lanes: DataFrame, band: float = DEFAULT_LOW_BAND) -> DataFrame:
+    """For every nearly idle lane, the third region through which parcels could go on busier lanes.
+
+    A relay is worth the smaller total of its two lanes, which must exceed the lane's own; the best one wins,
+    ties going to the smaller region code.  Both columns are NULL for a lane without a relay."""
+    quiet = low_traffic_lanes(lanes, band)
+    partners = _partners(lanes)
+    first = partners.toDF("region_a", "relay", "first_weight")
+    second = partners.toDF("region_b", "relay", "second_weight")
+    relay_weight = F.least("first_weight", "second_weight")
+    best = (
+        quiet.join(first, "region_a")
+        .join(second, ["region_b", "relay"])
+        .where(relay_weight > F.col("total_weight"))
+        .groupBy("region_a", "region_b")
+        .agg(F.min(F.struct((-relay_weight).alias("rank"), "relay")).alias("best"))
+    )
+    return quiet.join(best, ["region_a", "region_b"], "left").select(
+        "region_a", "region_b", "total_weight", F.col("best.relay").alias("relay"),
+        (-F.col("best.rank")).alias("relay_weight"),
+    )

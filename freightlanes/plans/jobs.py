@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlanes.functions import lanes as L
 from freightlanes.functions.orders import order_weight, package_count
 from freightlanes.operators import reports
+from freightlanes.operators.lanes import lanes_from_routed
 from freightlanes.operators.lookup import region_lookup
 from freightlanes.operators.quality import classified_lines
 from freightlanes.operators.summary import summary_lines
 from freightlanes.schema import Dataset
+from freightlanes.session import matching_paths
 from freightlanes.sources.ingest import parse_order_lines
 from freightlanes.sources.results import new_result_id, write_result
+from freightlanes.sources.text import export_dataset, read_text_dataset
 
 
 def summary_from_lines(regions: DataFrame, locations: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -53,6 +56,31 @@ def summary_job(
     return rid
 
 
+def text_dataset_job(spark: SparkSession, folder: str, results_root: str, result_id: str | None = None) -> str:
+    """Count a dataset folder in the text format and balance its lanes, over all its order parts together.
+
+    Stores the four summary lines under ``<id>-count``, a tab-separated line for each lane under ``<id>-lanes``, both as
+    text, and the lines set aside with their reason under ``<id>-rejects``; returns the id.  None of
+    the three may exist."""
+    rid = result_id or new_result_id()
+    if taken := matching_paths(spark, f"{results_root}/{rid}-*"):
+        raise FileExistsError(f"result {rid} exists: {taken[0]}")
+    ds = read_text_dataset(spark, folder)
+    summary = summary_from_lines(ds.regions, ds.locations, ds.order_lines)
+    write_result(summary.select("line"), results_root, f"{rid}-count", fmt="text")
+    lines = classified_lines(ds.order_lines, ds.lookup)
+    lanes = lanes_from_routed(
+        lines.where(F.col("reason").isNull()).select(
+            "origin_region", "dest_region", order_weight("order.packages").alias("weight")
+        )
+    )
+    fields = ["region_a", "region_b", "forward_weight", "reverse_weight"]
+    write_result(lanes.select(F.concat_ws("\t", *fields).alias("line")), results_root, f"{rid}-lanes", fmt="text")
+    rejects = lines.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    write_result(rejects, results_root, f"{rid}-rejects")
+    return rid
+
+
 def lane_reports(lanes: DataFrame) -> DataFrame:
     """The unbalanced, high, low and hidden reports as one table ranked
     within each report by value, then by region codes."""
@@ -176,7 +204,6 @@ def generate_dataset_job(
     """Generate a seeded dataset of the requested size and write it in the
     text format under ``root`` (which must not exist); returns ``root``."""
     from freightlanes.operators.generate import generate_dataset
-    from freightlanes.sources.text import export_dataset
 
     export_dataset(generate_dataset(spark, n_regions, n_locations, n_orders, seed), root)
     return root

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlanes.operators import lanes as lane_ops
-from freightlanes.operators import quality
+from freightlanes.operators import history, quality, trends
 from freightlanes.operators.lookup import region_lookup
 from freightlanes.operators.summary import dataset_summary, summary_lines
 from freightlanes.plans import jobs
 from freightlanes.schema import LOCATIONS, ORDER_LINES, REGIONS
 from freightlanes.session import scratch_path
-from freightlanes.sources import results, text
+from freightlanes.sources import results, stored, text
 from freightlanes.sources.ingest import read_ingested, write_ingested
-from freightlanes.sources.tables import load_dataset, spread, table_path
+from freightlanes.sources.tables import load_dataset, read_table, spread, table_path
+from freightlanes.streaming import versions
 
 
 def _order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -67,6 +68,27 @@ def unknown_location_weight_by_file(spark: SparkSession, root: str) -> DataFrame
     return quality.unknown_location_weight_by_file(_order_lines(spark, root), region_lookup(_locations(spark, root)))
 
 
+def lane_balance_as_landed(spark: SparkSession, root: str) -> DataFrame:
+    return history.lane_balance_as_landed(_order_lines(spark, root), read_table(spark, root, "location_changes"))
+
+
+def lane_weight_jumps(spark: SparkSession, root: str) -> DataFrame:
+    return trends.lane_weight_jumps(_order_lines(spark, root), region_lookup(_locations(spark, root)))
+
+
+def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """The typed shipments against the order lines that landed since."""
+    ds = load_dataset(spark, root)
+    return trends.compare_datasets(ds.shipments, ds.order_lines, ds.lookup)
+
+
+def retry_unknown_location_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Set orders aside, retry them, and return those that were recovered, from the stored table."""
+    table = scratch_path(spark, "set-aside")
+    stored.retry_set_aside(_order_lines(spark, root), read_table(spark, root, "location_changes"), table)
+    return versions.latest(spark, table).where("recovered_at IS NOT NULL").drop("line", "file_time")
+
+
 def summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the count job and return the four stored lines."""
     store = scratch_path(spark, "results")

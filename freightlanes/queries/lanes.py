@@ -144,3 +144,7 @@ def lane_balance_by_duration(spark: SparkSession, root: str) -> DataFrame:
 
 def requirement_lanes(spark: SparkSession, root: str) -> DataFrame:
     return lanes.requirement_lanes(_ds(spark, root))
+
+
+def relay_advice(spark: SparkSession, root: str) -> DataFrame:
+    return reports.relay_advice(lanes.lane_balance(_ds(spark, root)))

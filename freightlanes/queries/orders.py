@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlanes.operators import approx, lookup, orders, summary
+from freightlanes.operators import approx, lookup, orders, repairs, summary
+from freightlanes.session import scratch_path
+from freightlanes.sources import stored
 from freightlanes.sources.tables import load_dataset, read_table, spread
+from freightlanes.streaming import versions
 
 
 def _ds(spark: SparkSession, root: str):
@@ -25,7 +28,23 @@ def summary_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def location_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return lookup.location_lookup(read_table(spark, root, "locations"))
+    """Store the lookup of locations and return the stored table."""
+    table = scratch_path(spark, "location-lookup")
+    stored.upsert_lookup(read_table(spark, root, "locations"), table)
+    return versions.latest(spark, table)
+
+
+def location_region_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store the history of regions and return the stored periods."""
+    table = scratch_path(spark, "region-history")
+    stored.update_history(read_table(spark, root, "location_changes"), table)
+    return stored.stored_history(spark, table)
+
+
+def location_code_repairs(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.location_code_repairs(
+        spread(read_table(spark, root, "shipments")), lookup.location_lookup(read_table(spark, root, "locations"))
+    )
 
 
 def conflicting_locations(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,15 @@ ORDER_LINES = T.StructType(
     ]
 )
 
+LOCATION_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
+
 INGESTED_ORDERS = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType())]
     + ORDERS.fields

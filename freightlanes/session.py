@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; a cluster sets them in spark-defaults.
 RECOMMENDED_CONF = {
@@ -44,6 +44,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder; nothing stays cached."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Files and folders that match a glob pattern, in any storage that Spark reads."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -44,4 +44,4 @@ def read_result(
     path = result_path(results_root, result_id)
     if not matching_paths(spark, f"{path}/_SUCCESS"):
         raise ResultNotFound(result_id)
-    return spark.read.text(path) if fmt == "text" else spark.read.parquet(path)
+    return spark.read.text(path, lineSep="\n") if fmt == "text" else spark.read.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlanes.schema import (
     DEFAULT_BROADCAST_MAX_ROWS,
+    LOCATION_CHANGES,
     LOCATIONS,
     ORDER_LINES,
     ORDERS,
@@ -21,7 +22,10 @@ from freightlanes.schema import (
     Dataset,
 )
 
-SCHEMAS = {"regions": REGIONS, "locations": LOCATIONS, "shipments": ORDERS, "order_lines": ORDER_LINES}
+SCHEMAS = {
+    "regions": REGIONS, "locations": LOCATIONS, "location_changes": LOCATION_CHANGES,
+    "shipments": ORDERS, "order_lines": ORDER_LINES,
+}
 RELATIONS = tuple(SCHEMAS)
 
 

@@ -10,8 +10,6 @@ file, so they follow the file's line order under any split size.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,19 +62,14 @@ def read_regions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
-    """``location, region, line_no``; a line without a tab has a NULL region."""
+    """``location, region, line_no``; a line without exactly two fields has a NULL region."""
     fields = F.split(F.col("line"), "\t")
+    region = F.when(F.size(fields) == 2, F.get(fields, 1))
     return read_lines(spark, path).select(
-        F.get(fields, 0).alias("location"), F.get(fields, 1).alias("region"), "line_no"
+        F.get(fields, 0).alias("location"), region.alias("region"), "line_no"
     )
 
 
-def union_order_parts(parts: list[DataFrame]) -> DataFrame:
-    """N-way UNION ALL of order tables (or order line tables) by column
-    name; identical rows stay separate orders."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def read_text_dataset(spark: SparkSession, root: str) -> Dataset:
     """A dataset stored in the text format; ``shipments`` are the accepted
     order lines, typed.  Orders are every file matching ``orders*``: an

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ("regions", "locations", "shipments", "order_lines")
+TABLES = ("regions", "locations", "location_changes", "shipments", "order_lines")
 
 
 def duckdb_rows(root: str, sql: str):
