@@ -20,6 +20,26 @@ STANDARD_PACKAGES = [
 OTHER_KIND = "other"
 PACKAGE_KINDS = [name for name, _ in STANDARD_PACKAGES] + [OTHER_KIND]
 
+LARGEST = 2**63 - 1
+
+
+def _added(a: Column, b: Column) -> Column:
+    """``a + b`` of numbers that are not negative, held at the largest bigint."""
+    return F.coalesce(F.try_add(a, b), F.lit(LARGEST))
+
+
+def held_sum(value) -> Column:
+    """Sum of values that are neither NULL nor negative, held at the largest bigint."""
+    return F.coalesce(F.try_sum(value), F.lit(LARGEST))
+
+
+def total(value) -> Column:
+    """Sum of values that are not negative; NULL when it reaches the largest bigint, as it may not fit then.
+
+    So one absurd order leaves its own lane without a total and aborts nothing."""
+    return F.nullif(F.try_sum(value), F.lit(LARGEST))
+
+
 def _zero() -> Column:
     return F.lit(0).cast("bigint")
 
@@ -37,25 +57,27 @@ def package_count(packages="packages") -> Column:
 
 
 def order_weight(packages="packages") -> Column:
-    """Sum of the package weights of an order; a NULL weight adds 0.
+    """Sum of the package weights of an order, held at the largest bigint; a NULL weight adds 0.
 
     Summing the extracted ``weight`` array (rather than the structs)
     lets the Parquet scan prune the other package fields."""
     return F.coalesce(
-        F.aggregate(_col(packages)["weight"], _zero(), lambda acc, w: acc + F.coalesce(w, _zero())),
+        F.aggregate(_col(packages)["weight"], _zero(), lambda acc, w: _added(acc, F.coalesce(w, _zero()))),
         _zero(),
     )
 
 
 def package_volume(p: Column) -> Column:
-    """x * y * z of one package; 0 when a size is NULL."""
-    return F.coalesce(p["x"] * p["y"] * p["z"], _zero())
+    """x * y * z of one package, held at the largest bigint; 0 when a size is NULL."""
+    x, y, z = p["x"], p["y"], p["z"]
+    empty = x.isNull() | y.isNull() | z.isNull() | (z == 0)
+    return F.when(empty, _zero()).otherwise(F.coalesce(F.try_multiply(F.try_multiply(x, y), z), F.lit(LARGEST)))
 
 
 def order_volume(packages="packages") -> Column:
     """Sum of the package volumes of an order."""
     return F.coalesce(
-        F.aggregate(_col(packages), _zero(), lambda acc, p: acc + package_volume(p)), _zero()
+        F.aggregate(_col(packages), _zero(), lambda acc, p: _added(acc, package_volume(p))), _zero()
     )
 
 

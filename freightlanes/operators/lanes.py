@@ -13,12 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlanes.functions import lanes as L
-from freightlanes.functions.orders import (
-    order_volume,
-    order_weight,
-    package_count,
-    package_kind,
-)
+from freightlanes.functions.orders import order_volume, order_weight, package_count, package_kind, total
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
 
@@ -36,7 +31,7 @@ def route_flows(ds: Dataset) -> DataFrame:
     """Weight per directed region pair with at least one routed order."""
     routed = route_measures(ds.shipments, ds.lookup, {"weight": order_weight()})
     return routed.groupBy("origin_region", "dest_region").agg(
-        F.sum("weight").cast("bigint").alias("weight")
+        total("weight").alias("weight")
     )
 
 
@@ -51,8 +46,8 @@ def lanes_from_routed(routed: DataFrame, weight: str = "weight") -> DataFrame:
     sums, so routes and lanes need a single shuffle of partial rows."""
     return _by_lane(
         routed,
-        F.sum(L.forward_part(F.col(weight))).cast("bigint").alias("forward_weight"),
-        F.sum(L.reverse_part(F.col(weight))).cast("bigint").alias("reverse_weight"),
+        total(L.forward_part(F.col(weight))).alias("forward_weight"),
+        total(L.reverse_part(F.col(weight))).alias("reverse_weight"),
     ).withColumn("is_intra", F.col("region_a") == F.col("region_b"))
 
 
@@ -63,10 +58,10 @@ def lane_order_counts(ds: Dataset) -> DataFrame:
     )
     return _by_lane(
         routed,
-        F.sum(L.forward_part(F.col("n"))).cast("bigint").alias("forward_orders"),
-        F.sum(L.reverse_part(F.col("n"))).cast("bigint").alias("reverse_orders"),
-        F.sum(L.forward_part(F.col("packages_n"))).cast("bigint").alias("forward_packages"),
-        F.sum(L.reverse_part(F.col("packages_n"))).cast("bigint").alias("reverse_packages"),
+        total(L.forward_part(F.col("n"))).alias("forward_orders"),
+        total(L.reverse_part(F.col("n"))).alias("reverse_orders"),
+        total(L.forward_part(F.col("packages_n"))).alias("forward_packages"),
+        total(L.reverse_part(F.col("packages_n"))).alias("reverse_packages"),
     )
 
 
@@ -75,8 +70,8 @@ def lane_volume(ds: Dataset) -> DataFrame:
     routed = route_measures(ds.shipments, ds.lookup, {"volume": order_volume()})
     return _by_lane(
         routed,
-        F.sum(L.forward_part(F.col("volume"))).cast("bigint").alias("forward_volume"),
-        F.sum(L.reverse_part(F.col("volume"))).cast("bigint").alias("reverse_volume"),
+        total(L.forward_part(F.col("volume"))).alias("forward_volume"),
+        total(L.reverse_part(F.col("volume"))).alias("reverse_volume"),
     )
 
 
@@ -98,10 +93,10 @@ def one_way_lanes(ds: Dataset) -> DataFrame:
     routed = route_measures(ds.shipments, ds.lookup, {"n": _one(), "weight": order_weight()})
     per_lane = _by_lane(
         routed,
-        F.sum(L.forward_part(F.col("n"))).alias("fn"),
-        F.sum(L.reverse_part(F.col("n"))).alias("rn"),
-        F.sum(L.forward_part(F.col("weight"))).alias("fw"),
-        F.sum(L.reverse_part(F.col("weight"))).alias("rw"),
+        total(L.forward_part(F.col("n"))).alias("fn"),
+        total(L.reverse_part(F.col("n"))).alias("rn"),
+        total(L.forward_part(F.col("weight"))).alias("fw"),
+        total(L.reverse_part(F.col("weight"))).alias("rw"),
     ).where((F.col("region_a") != F.col("region_b")) & ((F.col("fn") == 0) | (F.col("rn") == 0)))
     forward = F.col("rn") == 0
     return per_lane.select(
@@ -122,8 +117,8 @@ def lane_balance_by_duration(ds: Dataset) -> DataFrame:
     return routed.groupBy(
         L.region_a().alias("region_a"), L.region_b().alias("region_b"), "duration"
     ).agg(
-        F.sum(L.forward_part(F.col("weight"))).cast("bigint").alias("forward_weight"),
-        F.sum(L.reverse_part(F.col("weight"))).cast("bigint").alias("reverse_weight"),
+        total(L.forward_part(F.col("weight"))).alias("forward_weight"),
+        total(L.reverse_part(F.col("weight"))).alias("reverse_weight"),
         F.sum("n").cast("bigint").alias("n_orders"),
     )
 
@@ -144,6 +139,6 @@ def requirement_lanes(ds: Dataset, k: int = 5) -> DataFrame:
     routed = route_measures(tagged, ds.lookup, {"weight": F.col("w"), "n": _one()}, keys=("tag",))
     per_lane = routed.groupBy(
         "tag", L.region_a().alias("region_a"), L.region_b().alias("region_b")
-    ).agg(F.sum("weight").cast("bigint").alias("weight"), F.sum("n").cast("bigint").alias("n_orders"))
+    ).agg(total("weight").alias("weight"), F.sum("n").cast("bigint").alias("n_orders"))
     w = Window.partitionBy("tag").orderBy(F.desc("weight"), "region_a", "region_b")
     return per_lane.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlanes.functions.orders import order_weight
+from freightlanes.functions.orders import order_weight, total
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
 from freightlanes.session import checkpointed
@@ -139,7 +139,7 @@ def traffic_rollup(ds: Dataset) -> DataFrame:
         routes.rollup("origin_region", "dest_region")
         .agg(
             F.sum("n_orders").cast("bigint").alias("n_orders"),
-            F.sum("weight").cast("bigint").alias("weight"),
+            total("weight").alias("weight"),
             F.grouping_id().alias("_level"),
         )
         .where(F.col("_level") < 3)

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlanes.functions.orders import order_weight
+from freightlanes.functions.orders import order_weight, total
 
 
 def compared_form(code: Column) -> Column:
@@ -33,7 +33,7 @@ def location_code_repairs(shipments: DataFrame, lookup: DataFrame) -> DataFrame:
         "weight", F.explode(F.array_distinct("ends")).alias("unknown_code")
     )
     used = named.groupBy("unknown_code").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("weight").cast("bigint").alias("weight")
+        F.count(F.lit(1)).alias("n_orders"), total("weight").alias("weight")
     )
     unknown = used.join(lookup.select(F.col("location").alias("unknown_code")), "unknown_code", "left_anti")
     unknown = unknown.withColumn("form", compared_form(F.col("unknown_code")))

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlanes.functions.orders import held_sum
 from freightlanes.operators.lookup import RegionLookup
 from freightlanes.session import shuffle_partitions
 
@@ -111,7 +112,7 @@ def route_measures(
     )
     if not lookup.broadcastable:
         rows = rows.groupBy("origin", "destination", *keys).agg(
-            *[F.sum(name).alias(name) for name in measures]
+            *[held_sum(name).alias(name) for name in measures]
         )
     routed = attach_regions(rows, lookup)
     if not keep_unrouted:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlanes.functions import lanes as L
-from freightlanes.functions.orders import order_weight
+from freightlanes.functions.orders import held_sum, order_weight
 from freightlanes.operators.lookup import RegionLookup
 from freightlanes.operators.quality import classified_lines, daily_lane_balance
 from freightlanes.operators.routing import route_measures
@@ -37,11 +37,11 @@ def compare_datasets(shipments: DataFrame, order_lines: DataFrame, lookup: Regio
 def _lane_weights(routed: DataFrame, prefix: str) -> DataFrame:
     """Weight per lane, both directions together, and its share of the weight of all lanes."""
     lanes = routed.groupBy(L.region_a().alias("region_a"), L.region_b().alias("region_b")).agg(
-        F.sum("weight").cast("bigint").alias("weight")
+        held_sum("weight").alias("weight")
     )
-    total = lanes.agg(F.sum("weight").cast("double").alias("total"))
+    everything = lanes.agg(F.sum(F.col("weight").cast("decimal(38,0)")).cast("double").alias("total"))
     share = F.when(F.col("total") == 0, 0.0).otherwise(F.col("weight") / F.nullif("total", F.lit(0.0)))
-    return lanes.crossJoin(F.broadcast(total)).select(
+    return lanes.crossJoin(F.broadcast(everything)).select(
         *LANE, F.col("weight").alias(f"{prefix}_weight"), share.alias(f"{prefix}_share")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlanes.functions import lanes as L
-from freightlanes.functions.orders import order_weight, package_count
+from freightlanes.functions.orders import order_weight, package_count, total
 from freightlanes.operators import reports
 from freightlanes.operators.lanes import lanes_from_routed
 from freightlanes.operators.lookup import region_lookup
@@ -149,8 +149,8 @@ def lane_report_job(
         )
         .groupBy("region_a", "region_b", "reason")
         .agg(
-            F.coalesce(F.sum("_fw"), F.lit(0).cast("bigint")).alias("forward_weight"),
-            F.coalesce(F.sum("_rw"), F.lit(0).cast("bigint")).alias("reverse_weight"),
+            total(F.coalesce("_fw", F.lit(0))).alias("forward_weight"),
+            total(F.coalesce("_rw", F.lit(0))).alias("reverse_weight"),
             F.count(F.lit(1)).alias("n_lines"),
         )
         .persist()

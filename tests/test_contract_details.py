@@ -3,6 +3,7 @@
 import pytest
 
 from freightlanes.operators.generate import generate_locations, generate_regions
+from freightlanes.operators.lanes import lane_balance, lane_volume
 from freightlanes.operators.ordered import row_numbers
 from freightlanes.operators.orders import order_weight_histogram, sample_orders
 from freightlanes.operators.quality import unknown_location_weight_by_file
@@ -77,3 +78,15 @@ def test_weight_of_unknown_locations_per_file(spark):
 def test_row_numbers_follow_the_order_over_all_ranges(spark):
     numbered = row_numbers(spark.range(1000).selectExpr("999 - id AS id"), ["id"], "n", ranges=7)
     assert numbered.where("n <> id + 1").count() == 0 and numbered.count() == 1000
+
+
+def test_absurd_sizes_cost_only_their_own_lane_its_total(spark):
+    huge = 2**62
+    # Made-up orders; the first cannot have its volume or its weights in 64 bits.
+    orders = [("la1", "lb1", 1, [], [(huge, huge, huge, huge), (1, 1, 1, huge)]), ("la1", "lc1", 1, [], [(2, 3, 4, 5)])]
+    ds = golden(spark)
+    ds = ds.with_shipments(spark.createDataFrame(orders, ORDERS))
+    volumes = {r.region_b: r.forward_volume for r in lane_volume(ds).collect()}
+    weights = {r.region_b: r.forward_weight for r in lane_balance(ds).collect()}
+    assert volumes == {"bb": None, "cc": 24}
+    assert weights == {"bb": None, "cc": 5}
