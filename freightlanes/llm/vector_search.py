@@ -89,11 +89,13 @@ def needed(queries: np.ndarray, pivots: np.ndarray, radius: np.ndarray, within:
     """Whether any of the queries can have a result in each group.
 
     A member at distance d from its pivot p scores between ``q.p - |q|d`` and ``q.p + |q|d``.
-    ``radius`` is the largest d of a group; enough members for a whole result lie ``within``.
+    ``radius`` is the largest d of a group; enough members for a whole result lie ``within``,
+    which is infinite for a group with too few members.  Such a group assures no score.
     """
     length = np.linalg.norm(queries, axis=1)[:, None]
     centre = queries @ pivots.T
-    reached = (centre - length * within).max(axis=1, keepdims=True)
+    enough = np.isfinite(within)
+    reached = (centre[:, enough] - length * within[enough]).max(axis=1, keepdims=True, initial=-np.inf)
     slack = 1e-9 * (1 + np.abs(centre) + length * radius)
     return (centre + length * radius + slack >= reached).any(axis=0)
 
