@@ -69,10 +69,10 @@ def plan(
     sources = stored(
         sources.join(known, F.col("_source").eqNullSafe(F.col("_name")), "left").drop("_name"), "sources"
     )
-    filled = fill(sources, epochs).withColumn(
-        "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    )
-    filled = stored(filled.withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")), "targets")
+    # Whole words first: a target just below a multiple of the size is that multiple.
+    filled = fill(sources, epochs).withColumn("_words", F.round("target").cast("long"))
+    filled = filled.withColumn("whole", F.when(F.col("source_size") > 0, F.expr("_words div source_size")).otherwise(0))
+    filled = stored(filled.withColumn("rest", F.col("_words") - F.col("whole") * F.col("source_size")).drop("_words"), "targets")
 
     # Find the document of each source at which the rest is used up: first its slot, then its place there.
     slot = F.pmod("_place", F.lit(SLOTS))
