@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlanes.llm.blocks import join_blocks, with_block
@@ -189,6 +189,17 @@ def fingerprint_components(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return components(join_blocks(packed, may_match, solve, "node long, other long"))
 
 
+def _least_of_components(prints: DataFrame, key: Column, max_bits: int) -> DataFrame:
+    """``(fingerprint, component_id)``: the smallest ``key`` in the component of each fingerprint."""
+    groups = prints.groupBy("fingerprint").agg(F.min(key).alias("_least"))
+    joined = fingerprint_components(groups.select("fingerprint"), max_bits)
+    named = groups.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    least = named.groupBy("component").agg(F.min("_least").alias("component_id"))
+    return named.join(least, "component").select("fingerprint", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -205,23 +216,34 @@ def near_duplicates(
         .drop("_text"),
         "fingerprints",
     )
-    groups = prints.groupBy("fingerprint").agg(F.min("_id").alias("_least"))
-    joined = fingerprint_components(groups.select("fingerprint"), max_bits)
-    named = groups.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    least = named.groupBy("component").agg(F.min("_least").alias("component_id"))
-    labels = named.join(least, "component").select("fingerprint", "component_id")
+    labels = _least_of_components(prints, F.col("_id"), max_bits)
     return prints.join(labels, "fingerprint").select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without near duplicates: the document with the smallest id of each component stays.
+def keep_one_each(
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """``docs`` without near duplicates: one row of each component stays.
 
-    Rows with a null id stay.
+    It is the one with the smallest id, null ids last; of different texts with that id, the one
+    with the smallest hash; of rows that agree in both, any one.
     """
-    found = near_duplicates(docs, id_col, text, **options)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    keyed = docs.withColumn("_hash", F.xxhash64(text))
+    prints = stored(
+        with_fingerprint(keyed.select(F.col(id_col).alias("_id"), F.col("_hash").alias("_text_hash"), F.col(text).alias("_text")), "_text", shingle_words)
+        .drop("_text"),
+        "fingerprints",
+    )
+    key = F.struct(F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id"), F.col("_text_hash").alias("hash"))
+    first = F.col("_id").eqNullSafe(F.col("component_id.id")) & (F.col("_text_hash") == F.col("component_id.hash"))
+    rows = prints.join(_least_of_components(prints, key, max_bits), "fingerprint").groupBy("_id", "_text_hash", first.alias("_first")).count()
+    # Rows that stay as they are need no entry, so the list is short.
+    listed = stored(rows.where(~F.col("_first") | (F.col("count") > 1)), "duplicate-rows")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash"))
+    kept = keyed.join(listed, same, "left_anti")
+    repeated = listed.where("_first")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates([id_col, "_hash"]))
+    return kept.select(*docs.columns)
