@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlanes.llm import (
-    conversations, mixing, packing, quality, secrets, sharding, simhash, toxicity, vector_join, vector_search,
+    conversations, lexical, mixing, packing, quality, secrets, sharding, simhash, toxicity, vector_codes, vector_join,
+    vector_search, warc,
 )
 from freightlanes.operators.ordered import row_numbers
+from freightlanes.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +97,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with what they lose."""
+    return vector_codes.compressed(_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return lexical.top_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back: what each record holds or refers to."""
+    files = warc.write(_table(spark, folder, "pages"), scratch_path(spark, "warc"))
+    found = warc.read(spark, files, keep_payload=False).where("record_type in ('response', 'revisit')")
+    return found.select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_of("refers_to").alias("refers_to")
+    )
