@@ -28,6 +28,8 @@ OPEN_WINDOWS = 64
 END_ID = 2
 #: Partitions whose open windows are merged by one task.
 PARTITIONS_PER_MERGE = 64
+#: Text is encoded by so many bytes at a time.
+SLICE_BYTES = 4_000_000
 _FIRST_MERGED = 1 << 62
 
 Piece = tuple  # document id, start in the document, its tokens, token ids
@@ -125,7 +127,7 @@ def packed(
         for batch in batches:
             kinds = pa.schema([("id", batch.schema.field("id").type), *_FIELDS])
             doc_ids = batch.column("id").to_pylist()
-            for at, part in slices(batch.column("text")):
+            for at, part in slices(batch.column("text"), SLICE_BYTES):
                 ids, lengths = encode(part)
                 ends = np.cumsum(lengths)
                 for i, (start, end) in enumerate(zip(ends - lengths, ends, strict=True)):
