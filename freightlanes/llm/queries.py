@@ -74,7 +74,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *count,
         F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
-        secrets.listed(F.concat("base", F.array_distinct(F.transform(live, lambda s: s.withField("value", F.lit("")))))).alias("spans"),
+        secrets.listed(F.concat("base", F.array_distinct(live))).alias("spans"),
     )
 
 
