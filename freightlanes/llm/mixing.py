@@ -54,8 +54,7 @@ def plan(
     ``weights`` has ``source`` and ``weight``; sources without a weight are left out of the mix
     but keep their rows.  Documents are chosen in the order of a seeded hash until the target is met;
     the last one is taken in part.  Reruns choose the same.  Null texts have no words, and a
-    null source is a source.  Equal rows are treated alike, so a repeated row can overshoot its
-    source's target by as much as its own size.  A column of ``docs`` that is named like one of the
+    null source is a source.  Repeated rows are counted one by one.  A column of ``docs`` that is named like one of the
     added ones is replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies", "part")
@@ -85,23 +84,34 @@ def plan(
     inside = small.join(edge, F.col("_source").eqNullSafe(F.col("_name")) & (slot == F.col("edge_slot")))
     upto = Window.partitionBy("_name").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     inside = inside.withColumn("left", F.col("rest") - F.col("earlier") - F.coalesce(F.sum("size").over(upto), F.lit(0)))
+    same = Window.partitionBy("_name", "_place")
+    inside = inside.withColumns({"number": F.row_number().over(same.orderBy(F.desc("left"))), "rows": F.count(F.lit(1)).over(same)})
     last = (
         inside.where((F.col("left") >= 0) & (F.col("left") < F.col("size")))
         .groupBy("_name", "edge_slot")
-        .agg(F.max(F.struct("_place", "left")).alias("edge"))
-        .select(F.col("_name").alias("_edge_name"), "edge_slot", F.col("edge._place").alias("edge_place"), F.col("edge.left").alias("edge_part"))
+        .agg(F.max(F.struct("_place", "left", "number", "rows")).alias("edge"))
+        .select(
+            F.col("_name").alias("_edge_name"), "edge_slot", F.col("edge._place").alias("edge_place"), F.col("edge.left").alias("edge_part"),
+            F.col("edge.number").alias("edge_number"), F.col("edge.rows").alias("edge_rows"),
+        )
     )
     rules = filled.join(last, F.col("_source").eqNullSafe(F.col("_edge_name")), "left").select(
-        F.col("_source").alias("_rule"), "source_size", "target", "whole", "edge_slot", "edge_place", "edge_part"
+        F.col("_source").alias("_rule"), "source_size", "target", "whole", "edge_slot", "edge_place", "edge_part", "edge_number", "edge_rows"
     )
+    rules = stored(rules, "mix-rules")
 
-    chosen = sized.join(stored(rules, "mix-rules"), F.col(source).eqNullSafe(F.col("_rule")))
+    chosen = sized.join(rules, F.col(source).eqNullSafe(F.col("_rule"))).withColumn("_number", F.lit(1))
     earlier = (slot < F.col("edge_slot")) | ((slot == F.col("edge_slot")) & (F.col("_place") < F.col("edge_place")))
-    here = F.col("_place") == F.col("edge_place")
+    here = F.coalesce(F.col("_place") == F.col("edge_place"), F.lit(False))
+    if not rules.where("edge_rows > 1").isEmpty():  # repeated rows at an edge are told apart by number
+        repeats = F.row_number().over(Window.partitionBy("_rule").orderBy("size"))
+        chosen = chosen.where(~here).unionByName(chosen.where(here).withColumn("_number", repeats))
+    earlier |= here & (F.col("_number") < F.col("edge_number"))
+    here &= F.col("_number") == F.col("edge_number")
     return (
         chosen.withColumn("copies", (F.col("whole") + F.when(earlier, 1).otherwise(0)).cast("int"))
         .withColumn("part", F.when(here, F.col("edge_part")).otherwise(0).cast("long"))
-        .drop("_place", "_rule", "whole", "edge_slot", "edge_place", "edge_part")
+        .drop("_place", "_rule", "_number", "whole", "edge_slot", "edge_place", "edge_part", "edge_number", "edge_rows")
     )
 
 
