@@ -244,14 +244,16 @@ def _answered(docs: DataFrame, queries: list[list[str]], k: int) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, weights = shared.value
+        best = [np.zeros(0, np.int64)] * len(asked.asked)  # the scores of each query's best documents so far
         for batch in batches:
             for i, row in enumerate(batch.drop_columns(["ids", "reached"]).to_pylist()):
                 block, most = Block(row, weights, documents, total), np.frombuffer(row["most"], np.int64).reshape(-1, 3)
                 ids = batch.column("ids").slice(i, 1).flatten()
                 query, places, scores = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for number, (pairs, times) in enumerate(asked.asked):
-                    least = max(1, int(surely[pairs].max(initial=0)))
+                    least = max(1, int(surely[pairs].max(initial=0)), int(best[number][-1]) if len(best[number]) == k else 0)
                     place, score = block.best(asked.pairs[pairs], times, most[pairs], least, k)
+                    best[number] = np.sort(np.append(best[number], score))[::-1][:k]
                     query += [number] * len(place)
                     places.append(place)
                     scores.append(score)
