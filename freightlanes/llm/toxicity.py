@@ -1,7 +1,7 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
 A text is the set of its terms, words and beginnings of words (an insult stays known when
-it is inflected), each hashed to a bucket.  The model has a weight
+it is inflected), each hashed to a bucket.  In scripts without spaces, each character is a word.  The model has a weight
 for each bucket and a short vector for each; the product of two vectors is the
 weight of that pair of terms.  So it can learn that an insult beside the mention of a
 group counts for more than the two do alone.
@@ -27,22 +27,22 @@ FACTORS = 8
 STEPS = 150
 LEARNING_RATE = 0.1
 PENALTY = 2e-4
-#: Terms in fewer training texts than this are left out, as are those whose
-#: chi-squared statistic against the label is below the second number.
+#: Terms in fewer training texts than this are left out.
 MIN_TEXTS = 8
+#: A term is used if its chi-squared statistic against the label reaches this, in all texts or in those with another term.
 MIN_CHI_SQUARED = 30.0
+#: So many terms that say little on their own, at most, are tried in pairs.
+PAIRED_TERMS = 600
 #: Characters of text split into terms at a time.
 SLICE_CHARS = 8_000_000
 
 _MARKS = string.punctuation + string.digits + "\u00a1\u00bf\u00ab\u00bb\u2026\u2013\u2014\u2018\u2019\u201c\u201d\u201e"
-#: FNV-1a, of which the leading bits are the bucket.
-_SEED, _PRIME, _SHIFT = np.uint64(0xCBF29CE484222325), np.uint64(0x100000001B3), np.uint64(44)
-
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+#: A term's hash is a polynomial of its bytes in the first number, mixed by the second; its leading bits are the bucket.
+_BASE, _MIX, _SHIFT = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15), np.uint64(44)
 
 #: Besides the whole word, its beginnings of so many bytes are terms.
 PREFIXES = (5, 6, 7, 8)
-#: Words that are equal in so many bytes and in length count as the same.
-WORD_BYTES = 64
 
 
 def buckets_of(words: pa.Array) -> np.ndarray:
@@ -50,32 +50,31 @@ def buckets_of(words: pa.Array) -> np.ndarray:
     and of each of its beginnings.  -1 stands where there is none."""
     terms = pc.cast(pc.utf8_trim(pc.utf8_lower(words), characters=_MARKS), pa.large_string())
     start = np.frombuffer(terms.buffers()[1], np.int64)[terms.offset : terms.offset + len(terms) + 1]
-    raw = np.frombuffer(terms.buffers()[2] or b"", np.uint8)
-    length, start = np.diff(start), start[:-1]
+    raw = np.frombuffer(terms.buffers()[2] or b"", np.uint8)[start[0] : start[-1]]
+    length, start = np.diff(start), start[:-1] - start[0]
     out = np.full((len(terms), 1 + len(PREFIXES)), -1)
-    state = length.astype(np.uint64) + _SEED
-    prefix = np.full(len(terms), _SEED)
-    left = np.flatnonzero(length > 0)
-    for place in range(WORD_BYTES):
-        byte = raw[start[left] + place]
-        state[left] = (state[left] ^ byte) * _PRIME
-        if place < max(PREFIXES):
-            prefix[left] = (prefix[left] ^ byte) * _PRIME
-        ended = length[left] == place + 1
-        left = left[~ended]
-        if place + 1 in PREFIXES:
-            out[left, 1 + PREFIXES.index(place + 1)] = prefix[left] >> _SHIFT
-        if not len(left):
-            break
-    whole = length > 0
-    out[whole, 0] = state[whole] >> _SHIFT
+    whole = np.flatnonzero(length)
+    if not len(whole):
+        return out
+    power = np.multiply.accumulate(np.full(length.max(), _BASE))
+    place = np.arange(len(raw)) - np.repeat(start, length)
+    value = (raw + np.uint64(1)) * power[place]
+
+    def bucket(sums: np.ndarray, ends: np.ndarray | int) -> np.ndarray:
+        mixed = (sums + np.uint64(1) * ends) * _MIX
+        return ((mixed ^ (mixed >> np.uint64(32))) * _MIX) >> _SHIFT
+
+    out[whole, 0] = bucket(np.add.reduceat(value, start[whole]), length[whole].astype(np.uint64))
+    for column, size in enumerate(PREFIXES, 1):
+        longer = np.flatnonzero(length > size)
+        out[longer, column] = bucket(sum(value[start[longer] + i] for i in range(size)), np.uint64(1 << 40))
     return out
 
 
-def slices(texts: pa.Array):
-    """The texts in runs of about ``SLICE_CHARS`` bytes, with the place of each run's first text."""
+def slices(texts: pa.Array, size: int = SLICE_CHARS):
+    """The texts in runs of about ``size`` bytes, with the place of each run's first text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    piece = np.cumsum(sizes) // SLICE_CHARS
+    piece = np.cumsum(sizes) // size
     edges = np.flatnonzero(np.diff(piece, prepend=-1))
     for start, end in zip(edges, np.append(edges[1:], len(texts)), strict=True):
         yield int(start), texts.slice(int(start), int(end - start))
@@ -88,8 +87,12 @@ def terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray
     """
     rows, found = [], []
     for start, part in slices(texts):
-        words = pc.ascii_split_whitespace(pc.fill_null(part, ""))
+        part = pc.fill_null(part, "")
+        words = pc.ascii_split_whitespace(part)
         coded = words.flatten().dictionary_encode()
+        if pc.any(pc.match_substring_regex(coded.dictionary, _UNSPACED)).as_py():
+            words = pc.ascii_split_whitespace(pc.replace_substring_regex(part, _UNSPACED, r" \1 "))
+            coded = words.flatten().dictionary_encode()
         buckets = buckets_of(coded.dictionary)
         if wanted is not None:
             buckets = np.where(buckets >= 0, wanted[buckets], -1)
@@ -123,15 +126,30 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margin(rows, features, len(texts)), -30, 30)))
 
 
-def informative(seen: np.ndarray, positive: np.ndarray, texts: int, share: float) -> np.ndarray:
-    """Which terms depend on the label (chi-squared test).
+def chi_squared(seen: np.ndarray, positive: np.ndarray, texts: np.ndarray | float, share: np.ndarray | float) -> np.ndarray:
+    """How strongly terms depend on the label; 0 for terms in too few texts.
 
     Each was in ``seen`` of the ``texts``, ``positive`` of them toxic, as is a ``share`` of all.
     """
     expected = seen * share
-    spread = expected * (1 - share) * (1 - seen / max(1, texts))
-    chi = np.divide((positive - expected) ** 2, spread, out=np.zeros(len(seen)), where=spread > 0)
-    return (seen >= MIN_TEXTS) & (chi >= MIN_CHI_SQUARED)
+    spread = expected * (1 - share) * (1 - seen / np.maximum(1, texts))
+    chi = np.divide((positive - expected) ** 2, spread, out=np.zeros(np.broadcast(seen, spread).shape), where=spread > 1e-9)
+    return np.where(seen >= MIN_TEXTS, chi, 0)
+
+
+def telling_pairs(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` features matter beside another one: among the texts with either of
+    the two, the label depends on whether the other is there too."""
+    both, toxic = np.zeros((count, count)), np.zeros((count, count))
+    for start in range(0, len(labels), 4096):
+        mine = slice(*np.searchsorted(rows, [start, start + 4096]))
+        here = np.zeros((min(4096, len(labels) - start), count), np.float32)
+        here[rows[mine] - start, features[mine]] = 1
+        both += here.T @ here
+        toxic += here.T @ (here * labels[start : start + 4096, None].astype(np.float32))
+    texts = np.diag(both)[:, None]
+    chi = chi_squared(both, toxic, texts, np.diag(toxic)[:, None] / np.maximum(1, texts))
+    return (np.minimum(chi, chi.T) >= MIN_CHI_SQUARED).any(axis=1)
 
 
 def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, feature: np.ndarray) -> FactorizationMachine:
@@ -196,7 +214,10 @@ def train(
         .orderBy("bucket")
         .toPandas()  # one row per bucket at most
     )
-    used = counts["bucket"].to_numpy(np.int64)[informative(counts["seen"].to_numpy(float), counts["positive"].to_numpy(float), texts, share)]
+    chi = chi_squared(counts["seen"].to_numpy(float), counts["positive"].to_numpy(float), texts, share)
+    by_strength = np.argsort(-chi, kind="stable")
+    alone = int((chi >= MIN_CHI_SQUARED).sum())
+    used = counts["bucket"].to_numpy(np.int64)[by_strength[: alone + PAIRED_TERMS]]
     feature = np.full(BUCKETS, -1, np.int32)
     feature[used] = np.arange(len(used))
 
@@ -208,9 +229,13 @@ def train(
             })
 
     examples = encoded.mapInArrow(select, "label int, features binary").toPandas()
-    features = [np.frombuffer(raw, np.int32) for raw in examples["features"]]
-    rows = np.repeat(np.arange(len(features)), np.array([len(f) for f in features], np.int64))
-    return fit(rows, np.concatenate([np.zeros(0, np.int64), *features]), examples["label"].to_numpy(np.float64), feature)
+    found, known_labels = np.frombuffer(b"".join(examples["features"]), np.int32), examples["label"].to_numpy(np.float64)
+    rows = np.repeat(np.arange(len(examples), dtype=np.int32), examples["features"].map(len).to_numpy(np.int64) // 4)
+    del examples
+    kept = telling_pairs(rows, found, known_labels, len(used)) | (np.arange(len(used)) < alone)
+    number = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1).astype(np.int32)
+    found = number[found]
+    return fit(rows[found >= 0], found[found >= 0], known_labels, number[feature])
 
 
 def with_score(docs: DataFrame, model: FactorizationMachine, text: str = "text", out: str = "score") -> DataFrame:
