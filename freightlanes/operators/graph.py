@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlanes.functions.orders import order_weight
+from freightlanes.functions.orders import held_sum, order_weight
 from freightlanes.operators.routing import route_measures
 from freightlanes.schema import Dataset
 from freightlanes.session import checkpointed
@@ -27,7 +27,7 @@ def route_edges(ds: Dataset) -> DataFrame:
     )
     return routed.groupBy(
         F.col("origin_region").alias("src"), F.col("dest_region").alias("dst")
-    ).agg(F.sum("weight").alias("weight"), F.sum("n").alias("n_orders"))
+    ).agg(held_sum("weight").alias("weight"), F.sum("n").alias("n_orders"))
 
 
 def _vertices(edges: DataFrame) -> DataFrame:
@@ -47,8 +47,10 @@ def region_components(ds: Dataset) -> DataFrame:
     references the previous labels once, and rounds are bounded by the
     graph diameter."""
     edges = checkpointed(route_edges(ds).select("src", "dst"))
-    undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = _vertices(edges).select("region", F.col("region").alias("component"))
+    vertices = _vertices(edges)
+    both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    undirected = checkpointed(both_ways.unionByName(vertices.select(F.col("region").alias("src"), F.col("region").alias("dst"))).distinct())
+    labels = vertices.select("region", F.col("region").alias("component"))
     while True:
         new = checkpointed(
             undirected.join(labels, undirected["src"] == labels["region"])
@@ -67,11 +69,13 @@ def region_components(ds: Dataset) -> DataFrame:
     return labels
 
 
-def region_hop_distances(ds: Dataset) -> DataFrame:
+def region_hop_distances(ds: Dataset, both_ways: bool = False) -> DataFrame:
     """Fewest hops from each region to each region reachable over used
     routes (breadth-first from all sources at once); rounds are bounded by
-    the graph diameter."""
+    the graph diameter.  With ``both_ways`` a route serves in either direction."""
     edges = checkpointed(route_edges(ds).where(F.col("src") != F.col("dst")).select("src", "dst"))
+    if both_ways:
+        edges = checkpointed(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     frontier = edges.select(F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("hops"))
     known = frontier
     for hops in count(2):
@@ -110,7 +114,7 @@ def region_pagerank(
     vertices = checkpointed(_vertices(edges))
     n = vertices.count()
     weighted = edges.where((F.col("src") != F.col("dst")) & (F.col("weight") > 0))
-    out_weight = weighted.groupBy("src").agg(F.sum("weight").alias("_out"))
+    out_weight = weighted.groupBy("src").agg(F.sum(F.col("weight").cast("double")).alias("_out"))
     links = checkpointed(
         weighted.join(out_weight, "src")
         .select("src", "dst", (F.col("weight").cast("double") / F.col("_out")).alias("p"))

@@ -33,14 +33,14 @@ def running_sum(
     """
     parted = _ranges(df, order, ranges)
     local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    per_range = parted.groupBy("_range").agg(F.sum(value_col).alias("_sum"))
+    per_range = parted.groupBy("_range").agg(F.try_sum(value_col).alias("_sum"))
     # One row per range: a window over them is bounded by the range count.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    offsets = per_range.select("_range", F.coalesce(F.try_sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     return (
-        parted.withColumn("_local", F.sum(value_col).over(local))
+        parted.withColumn("_local", F.try_sum(value_col).over(local))
         .join(F.broadcast(offsets), "_range")
-        .withColumn(out_col, F.col("_local") + F.col("_before"))
+        .withColumn(out_col, F.try_add("_local", "_before"))
         .drop("_range", "_local", "_before")
     )
 

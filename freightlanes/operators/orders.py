@@ -71,8 +71,8 @@ def location_end_counts(shipments: DataFrame, with_weight: bool = False) -> Data
     aggs = [F.sum("s").alias("n_sent"), F.sum("r").alias("n_received")]
     if with_weight:
         aggs += [
-            F.sum(F.col("w") * F.col("s")).alias("weight_sent"),
-            F.sum(F.col("w") * F.col("r")).alias("weight_received"),
+            F.try_sum(F.col("w") * F.col("s")).alias("weight_sent"),
+            F.try_sum(F.col("w") * F.col("r")).alias("weight_received"),
         ]
     return ends.groupBy("location").agg(*aggs)
 
@@ -87,7 +87,7 @@ def location_traffic(shipments: DataFrame) -> DataFrame:
 def top_origin_locations(shipments: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` origins sending the most weight; ties by code."""
     per_origin = shipments.groupBy(F.col("origin").alias("location")).agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum(order_weight()).alias("weight_sent")
+        F.count(F.lit(1)).alias("n_orders"), F.try_sum(order_weight()).alias("weight_sent")
     )
     top = per_origin.orderBy(F.desc("weight_sent"), F.asc("location")).limit(k)
     w = Window.orderBy(F.desc("weight_sent"), F.asc("location"))
@@ -97,7 +97,7 @@ def top_origin_locations(shipments: DataFrame, k: int = 20) -> DataFrame:
 def top_location_routes(shipments: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` location pairs carrying the most weight; ties by codes."""
     per_pair = shipments.groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum(order_weight()).alias("weight")
+        F.count(F.lit(1)).alias("n_orders"), F.try_sum(order_weight()).alias("weight")
     )
     order = [F.desc("weight"), F.asc("origin"), F.asc("destination")]
     top = per_pair.orderBy(*order).limit(k)
@@ -143,7 +143,7 @@ def package_size_mix(shipments: DataFrame) -> DataFrame:
     packages = shipments.select(F.explode("packages").alias("p"))
     return packages.groupBy(package_kind(F.col("p")).alias("kind")).agg(
         F.count(F.lit(1)).alias("n_packages"),
-        F.coalesce(F.sum("p.weight"), _zero()).cast("bigint").alias("total_weight"),
+        F.coalesce(F.try_sum("p.weight"), _zero()).cast("bigint").alias("total_weight"),
     )
 
 
@@ -154,7 +154,7 @@ def requirement_flows(shipments: DataFrame) -> DataFrame:
         F.explode(normalized_tags("requirements")).alias("tag"), order_weight().alias("w")
     )
     return tagged.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("w").alias("total_weight")
+        F.count(F.lit(1)).alias("n_orders"), F.try_sum("w").alias("total_weight")
     )
 
 

@@ -22,7 +22,7 @@ def _routes(ds: Dataset, **measures) -> DataFrame:
     """Per directed region pair: the sums of the given measures."""
     routed = route_measures(ds.shipments, ds.lookup, measures)
     return routed.groupBy("origin_region", "dest_region").agg(
-        *[F.sum(name).cast("bigint").alias(name) for name in measures]
+        *[F.try_sum(name).cast("bigint").alias(name) for name in measures]
     )
 
 
@@ -46,10 +46,10 @@ def region_flows(ds: Dataset) -> DataFrame:
         )
     )
     return ends.groupBy("region").agg(
-        F.sum("sent").alias("sent_weight"),
-        F.sum("received").alias("received_weight"),
-        F.sum("internal").alias("internal_weight"),
-        (F.sum("sent") - F.sum("received")).alias("net_weight"),
+        F.try_sum("sent").alias("sent_weight"),
+        F.try_sum("received").alias("received_weight"),
+        F.try_sum("internal").alias("internal_weight"),
+        F.try_subtract(F.try_sum("sent"), F.try_sum("received")).alias("net_weight"),
     )
 
 
@@ -93,15 +93,15 @@ def inter_region_share(ds: Dataset) -> DataFrame:
     intra = routed_ok & (F.col("origin_region") == F.col("dest_region"))
     zero = F.lit(0).cast("bigint")
     totals = routed.agg(
-        F.coalesce(F.sum(F.when(inter, F.col("weight"))), zero).alias("inter_weight"),
-        F.coalesce(F.sum(F.when(intra, F.col("weight"))), zero).alias("intra_weight"),
-        F.coalesce(F.sum(F.when(~routed_ok, F.col("weight"))), zero).alias("unrouted_weight"),
+        F.coalesce(F.try_sum(F.when(inter, F.col("weight"))), zero).alias("inter_weight"),
+        F.coalesce(F.try_sum(F.when(intra, F.col("weight"))), zero).alias("intra_weight"),
+        F.coalesce(F.try_sum(F.when(~routed_ok, F.col("weight"))), zero).alias("unrouted_weight"),
     )
     return totals.withColumn(
         "inter_share",
         F.try_divide(
             F.col("inter_weight").cast("double"),
-            (F.col("inter_weight") + F.col("intra_weight")).cast("double"),
+            (F.col("inter_weight").cast("double") + F.col("intra_weight").cast("double")),
         ),
     )
 
@@ -148,7 +148,7 @@ def traffic_rollup(ds: Dataset) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     overall = routes.agg(
         F.coalesce(F.sum("n_orders"), zero).cast("bigint").alias("n_orders"),
-        F.coalesce(F.sum("weight"), zero).cast("bigint").alias("weight"),
+        F.coalesce(F.try_sum("weight"), zero).cast("bigint").alias("weight"),
     ).select(
         F.lit("all").alias("level"),
         F.lit(None).cast("string").alias("origin_region"),
@@ -174,7 +174,7 @@ def route_rank_within_origin(ds: Dataset) -> DataFrame:
         "weight",
         F.row_number().over(ranked).alias("rank"),
         F.try_divide(
-            F.col("weight").cast("double"), F.sum("weight").over(by_origin).cast("double")
+            F.col("weight").cast("double"), F.sum(F.col("weight").cast("double")).over(by_origin)
         ).alias("share"),
     )
 
@@ -187,7 +187,7 @@ def route_matrix_wide(ds: Dataset) -> DataFrame:
     (a distinct over the bounded region list) and passed to ``pivot``."""
     routes = checkpointed(_routes(ds, weight=order_weight()))
     dests = [r[0] for r in routes.select("dest_region").distinct().orderBy("dest_region").collect()]
-    wide = routes.groupBy("origin_region").pivot("dest_region", dests).agg(F.sum("weight"))
+    wide = routes.groupBy("origin_region").pivot("dest_region", dests).agg(F.try_sum("weight"))
     # Codes that differ only in case would clash as column names, so the
     # pivot output is renamed by position first.
     names = _unique_names(dests)

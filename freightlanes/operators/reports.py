@@ -25,11 +25,11 @@ def inter_region(lanes: DataFrame) -> DataFrame:
 
 
 def lane_totals(lanes: DataFrame) -> DataFrame:
-    """Inter-region lanes with ``total_weight`` = both directions."""
+    """Inter-region lanes with ``total_weight`` = both directions, NULL if that doesn't fit a bigint."""
     return inter_region(lanes).select(
         "region_a",
         "region_b",
-        (F.col("forward_weight") + F.col("reverse_weight")).alias("total_weight"),
+        F.try_add("forward_weight", "reverse_weight").alias("total_weight"),
     )
 
 
@@ -133,7 +133,7 @@ def ranked_lanes(lanes: DataFrame) -> DataFrame:
 def cumulative_lane_share(lanes: DataFrame) -> DataFrame:
     """Running total and share of all inter-region weight, busiest first."""
     ranked = ranked_lanes(lanes)
-    grand = ranked.agg(F.sum("total_weight").alias("_grand"))
+    grand = ranked.agg(F.try_sum("total_weight").alias("_grand"))
     return (
         running_sum(ranked, ["rank"], "total_weight", "cumulative_weight")
         .withColumn("cumulative_weight", F.col("cumulative_weight").cast("bigint"))

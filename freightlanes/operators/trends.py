@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlanes.functions import lanes as L
-from freightlanes.functions.orders import held_sum, order_weight
+from freightlanes.functions.orders import LARGEST, held_sum, order_weight
 from freightlanes.operators.lookup import RegionLookup
 from freightlanes.operators.quality import classified_lines, daily_lane_balance
 from freightlanes.operators.routing import route_measures
@@ -56,7 +56,7 @@ def lane_weight_jumps(order_lines: DataFrame, lookup: RegionLookup, min_days: in
     day = F.date_from_unix_date(F.floor(F.unix_seconds("file_time") / 86400).cast("int"))
     days = order_lines.select(day.alias("day")).agg(F.collect_set("day").alias("days"))
     weights = daily_lane_balance(order_lines, lookup).select(
-        *LANE, F.struct("day", (F.col("forward_weight") + F.col("reverse_weight")).alias("weight")).alias("entry")
+        *LANE, F.struct("day", F.coalesce(F.try_add("forward_weight", "reverse_weight"), F.lit(LARGEST)).alias("weight")).alias("entry")
     )
     # One entry per day: the list of a lane is as long as the list of days.
     lanes = weights.groupBy(*LANE).agg(F.map_from_entries(F.collect_list("entry")).alias("by_day"))

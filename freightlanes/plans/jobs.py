@@ -189,7 +189,7 @@ def custom_analysis(
 def weight_by_duration(ds: Dataset) -> DataFrame:
     """An example user analysis: orders and weight per requested duration."""
     return ds.shipments.groupBy("duration").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum(order_weight()).alias("weight")
+        F.count(F.lit(1)).alias("n_orders"), F.try_sum(order_weight()).alias("weight")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlanes.operators import lanes as lane_ops
-from freightlanes.operators import history, quality, trends
+from freightlanes.operators import history, quality, trends, vehicles
 from freightlanes.operators.lookup import region_lookup
 from freightlanes.operators.summary import dataset_summary, summary_lines
 from freightlanes.plans import jobs
@@ -168,3 +168,10 @@ def generate_dataset_job(spark: SparkSession, root: str) -> DataFrame:
     return dataset_summary(back.regions, back.locations, back.shipments).withColumn(
         "n_distinct_locations", F.lit(back.locations.select("location").distinct().count())
     )
+
+
+def vehicle_load_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Plan and store the loads of all landed orders, and return the vehicle of each package."""
+    out = scratch_path(spark, "loads")
+    vehicles.plan_loads(_order_lines(spark, root), region_lookup(_locations(spark, root)), out)
+    return spark.read.parquet(f"{out}/plan")

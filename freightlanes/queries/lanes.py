@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlanes.operators import lanes, regions, reports
+from freightlanes.operators import capacity, expected, lanes, regions, reports, ways
+from freightlanes.session import checkpointed
 from freightlanes.sources.tables import load_dataset
 
 
@@ -148,3 +149,15 @@ def requirement_lanes(spark: SparkSession, root: str) -> DataFrame:
 
 def relay_advice(spark: SparkSession, root: str) -> DataFrame:
     return reports.relay_advice(lanes.lane_balance(_ds(spark, root)))
+
+
+def capacity_moves(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.capacity_moves(_ds(spark, root))
+
+
+def route_advice(spark: SparkSession, root: str) -> DataFrame:
+    return ways.route_advice(checkpointed(lanes.lane_balance(_ds(spark, root))))
+
+
+def expected_route_weights(spark: SparkSession, root: str) -> DataFrame:
+    return expected.expected_route_weights(_ds(spark, root))
