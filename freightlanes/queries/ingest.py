@@ -175,3 +175,7 @@ def vehicle_load_plan(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "loads")
     vehicles.plan_loads(_order_lines(spark, root), region_lookup(_locations(spark, root)), out)
     return spark.read.parquet(f"{out}/plan")
+
+
+def resent_order_files(spark: SparkSession, root: str) -> DataFrame:
+    return quality.resent_order_files(_order_lines(spark, root))

@@ -10,6 +10,7 @@ import numpy as np
 from freightlanes.operators import lanes, regions, reports
 from freightlanes.operators.capacity import capacity_moves, cheapest_moves
 from freightlanes.operators.expected import expected_route_weights
+from freightlanes.operators.quality import resent_order_files
 from freightlanes.operators.vehicles import loads, plan_loads
 from freightlanes.operators.ways import route_advice
 from freightlanes.schema import LANES, ORDER_LINES
@@ -146,3 +147,12 @@ def test_totals_beyond_a_bigint_leave_the_others_their_figures(spark):
     assert flows["c"] == 4 and flows["d"] == -3
     for report in (regions.inter_region_share, regions.traffic_rollup, regions.route_rank_within_origin, regions.duration_by_route):
         report(ds).collect()
+
+
+def test_files_that_repeat_each_other(spark):
+    a, b, c = (order_line("la1", end, 1, [], [(1, 1, 1, 1)]) for end in ("lb1", "lc1", "ld1"))
+    files = {"f1": [a, a, a, b, "bad"], "f2": [b, a, a], "f3": [c, "bad"], "f4": [c, c, b]}
+    when = datetime.datetime(2026, 3, 1)
+    rows = [(f, n, line, when) for f, lines in files.items() for n, line in enumerate(lines)]
+    found = sorted(map(tuple, resent_order_files(spark.createDataFrame(rows, ORDER_LINES)).collect()))
+    assert found == [("f1", "f2", 3, 1.0), ("f1", "f4", 1, 1 / 3), ("f2", "f4", 1, 1 / 3), ("f3", "f4", 1, 1.0)]
