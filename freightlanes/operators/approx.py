@@ -1,18 +1,10 @@
-"""Approximate aggregates with bounded memory.
+"""Quantiles of order weight and heavy senders.
 
-* Quantiles of order weight use Spark's ``percentile_approx`` (a mergeable
-  Greenwald-Khanna summary per task).
-* Heavy senders use a Misra-Gries summary: every task keeps at most ``k``
-  counters over its rows (updated a whole Arrow batch at a time with
-  pandas), the summaries are merged by a Spark aggregate, and the merged
-  counts undercount each code by at most ``n / (k + 1)``.
+Quantiles use Spark's ``percentile_approx``, a mergeable summary per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,49 +27,11 @@ def approx_order_weight_quantiles(
     ).select(F.col("p.q").alias("q"), F.col("p.weight").cast("bigint").alias("weight"))
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["key"].value_counts(dropna=False)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Subtracting the (k+1)-th largest count keeps at most k
-                # positive counters and undercounts each key by at most the
-                # subtracted amount.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values})
-        out = pd.concat(
-            [out, pd.DataFrame({"key": [None], "count": [rows]})], ignore_index=True
-        )
-        out["is_total"] = out.index == len(out) - 1
-        yield out
-
-    return summarize
+def approx_heavy_senders(shipments: DataFrame, support: float = 0.01) -> DataFrame:
+    """Origins sending at least ``support`` of all orders, with their number of orders.
 
-
-def approx_heavy_senders(
-    shipments: DataFrame, support: float = 0.01, error: float = 0.005
-) -> DataFrame:
-    """Origins sending at least ``support`` of all orders, with counts off
-    by at most ``error * n``; no origin below ``support - error`` is listed.
-
-    One pass over the orders; each task keeps at most ``ceil(1/error)``
-    counters, so memory does not grow with the data.
-    """
-    k = int(1 / error) + 1
-    summaries = shipments.select(F.col("origin").alias("key")).mapInPandas(
-        _misra_gries(k), "key string, count long, is_total boolean"
-    )
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").agg(F.sum("count").alias("n"))
-    estimates = merged.where(~F.col("is_total"))
-    threshold = (F.lit(support) - F.lit(error)) * F.col("n")
-    return (
-        estimates.crossJoin(F.broadcast(total))
-        .where((F.col("count") >= threshold) & F.col("key").isNotNull())
-        .select(F.col("key").alias("location"), F.col("count").cast("bigint").alias("est_orders"))
-    )
+    The counts are exact.  They are added up before the shuffle, so it carries one row per origin and task."""
+    counts = shipments.groupBy("origin").agg(F.count(F.lit(1)).alias("est_orders"))
+    total = counts.agg(F.sum("est_orders").alias("n"))
+    heavy = counts.crossJoin(F.broadcast(total)).where((F.col("est_orders") >= F.lit(support) * F.col("n")) & F.col("origin").isNotNull())
+    return heavy.select(F.col("origin").alias("location"), "est_orders")
