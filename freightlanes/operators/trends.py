@@ -46,30 +46,33 @@ def _lane_weights(routed: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def lane_weight_jumps(order_lines: DataFrame, lookup: RegionLookup, min_days: int = 5, k: int = 3) -> DataFrame:
-    """Days on which a lane's weight is more than ``k`` standard deviations from the mean of its earlier days.
-
-    A lane's days are all days with a landed line since its first order; days without an order weigh 0.
-    The test is multiplied out to whole numbers, ``(n*w - sum)^2 > k^2 * (n*sum of squares - sum^2)``, so it has no
-    rounding error.  The windows hold one row per day of one lane."""
-    whole = "decimal(38,0)"
+def daily_lane_series(order_lines: DataFrame, lookup: RegionLookup) -> DataFrame:
+    """``region_a, region_b, day, weight``: the weight of each lane, both directions together, on every day with a
+    landed line since the lane's first order; days without an order weigh 0."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("file_time") / 86400).cast("int"))
     days = order_lines.select(day.alias("day")).agg(F.collect_set("day").alias("days"))
-    weights = daily_lane_balance(order_lines, lookup).select(
-        *LANE, F.struct("day", F.coalesce(F.try_add("forward_weight", "reverse_weight"), F.lit(LARGEST)).alias("weight")).alias("entry")
-    )
+    weight = F.coalesce(F.try_add("forward_weight", "reverse_weight"), F.lit(LARGEST))
+    weights = daily_lane_balance(order_lines, lookup).select(*LANE, F.struct("day", weight.alias("weight")).alias("entry"))
     # One entry per day: the list of a lane is as long as the list of days.
     lanes = weights.groupBy(*LANE).agg(F.map_from_entries(F.collect_list("entry")).alias("by_day"))
-    first = F.array_min(F.map_keys("by_day"))
-    series = (
-        lanes.withColumn("first", first)
+    return (
+        lanes.withColumn("first", F.array_min(F.map_keys("by_day")))
         .crossJoin(F.broadcast(days))
         .select(*LANE, "by_day", F.explode(F.filter("days", lambda d: d >= F.col("first"))).alias("day"))
         .select(*LANE, "day", F.coalesce(F.try_element_at("by_day", "day"), F.lit(0)).cast("bigint").alias("weight"))
     )
+
+
+def lane_weight_jumps(order_lines: DataFrame, lookup: RegionLookup, min_days: int = 5, k: int = 3) -> DataFrame:
+    """Days on which a lane's weight is more than ``k`` standard deviations from the mean of its earlier days.
+
+    The days are those of :func:`daily_lane_series`.
+    The test is multiplied out to whole numbers, ``(n*w - sum)^2 > k^2 * (n*sum of squares - sum^2)``, so it has no
+    rounding error.  The windows hold one row per day of one lane."""
+    whole = "decimal(38,0)"
     past = Window.partitionBy(*LANE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     w = F.col("weight").cast(whole)
-    seen = series.select(
+    seen = daily_lane_series(order_lines, lookup).select(
         *LANE, "day", "weight",
         F.count(F.lit(1)).over(past).alias("past_days"),
         F.sum(w).over(past).cast(whole).alias("total"),

@@ -7,16 +7,18 @@ and return what they stored, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlanes.operators import lanes as lane_ops
-from freightlanes.operators import history, quality, trends, vehicles
+from freightlanes.operators import history, levels, quality, trends, vehicles
 from freightlanes.operators.lookup import region_lookup
 from freightlanes.operators.summary import dataset_summary, summary_lines
 from freightlanes.plans import jobs
 from freightlanes.schema import LOCATIONS, ORDER_LINES, REGIONS
 from freightlanes.session import scratch_path
-from freightlanes.sources import results, stored, text
+from freightlanes.sources import daily_weights, results, stored, text
 from freightlanes.sources.ingest import read_ingested, write_ingested
 from freightlanes.sources.tables import load_dataset, read_table, spread, table_path
 from freightlanes.streaming import versions
@@ -76,6 +78,19 @@ def lane_weight_jumps(spark: SparkSession, root: str) -> DataFrame:
     return trends.lane_weight_jumps(_order_lines(spark, root), region_lookup(_locations(spark, root)))
 
 
+def lane_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return levels.lane_level_shifts(_order_lines(spark, root), region_lookup(_locations(spark, root)))
+
+
+def lane_weight_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily summaries of all landed orders and ask them for two weeks of March 2026."""
+    store = scratch_path(spark, "daily-weights")
+    daily_weights.add_daily_weights(_order_lines(spark, root), region_lookup(_locations(spark, root)), store)
+    return daily_weights.lane_weight_quantiles(
+        spark, store, first_day=datetime.date(2026, 3, 8), last_day=datetime.date(2026, 3, 21)
+    )
+
+
 def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
     """The typed shipments against the order lines that landed since."""
     ds = load_dataset(spark, root)

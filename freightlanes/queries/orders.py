@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlanes.operators import approx, lookup, orders, repairs, summary
+from freightlanes.operators import approx, lookup, orders, repairs, summary, together
 from freightlanes.session import scratch_path
 from freightlanes.sources import stored
 from freightlanes.sources.tables import load_dataset, read_table, spread
@@ -107,6 +107,10 @@ def requirement_flows(spark: SparkSession, root: str) -> DataFrame:
     return orders.requirement_flows(spread(read_table(spark, root, "shipments")))
 
 
+def tag_kind_sets(spark: SparkSession, root: str) -> DataFrame:
+    return together.tag_kind_sets(spread(read_table(spark, root, "shipments")))
+
+
 def repeated_orders(spark: SparkSession, root: str) -> DataFrame:
     return orders.repeated_orders(spread(read_table(spark, root, "shipments")))
 
