@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightlanes.operators.lookup import RegionLookup
 from freightlanes.operators.trends import LANE, daily_lane_series
@@ -45,17 +47,22 @@ def lane_level_shifts(order_lines: DataFrame, lookup: RegionLookup, min_days: in
     """One row per lasting change of a lane's daily weight: its first day and the mean weights before and after.
 
     A lane's days are those of :func:`~freightlanes.operators.trends.daily_lane_series`; how they are cut is told by
-    :func:`level_starts`.  A task gets whole lanes, one row per day, never the orders."""
-
-    def shifts(lane: pd.DataFrame) -> pd.DataFrame:
-        series = lane.sort_values("day")
-        weights = [int(w) for w in series["weight"]]
-        starts = level_starts(weights, min_days, k)
-        edges = [0, *starts, len(weights)]
-        means = [sum(weights[a:b]) / (b - a) for a, b in zip(edges, edges[1:])]
-        found = series.iloc[starts][[*LANE, "day"]]
-        return found.assign(old_level=means[:-1], new_level=means[1:])
-
-    return daily_lane_series(order_lines, lookup).groupBy(*LANE).applyInPandas(
+    :func:`level_starts`.  A lane is one row with a list of days, never its orders."""
+    by_day = F.sort_array(F.collect_list(F.struct("day", "weight")))
+    lanes = daily_lane_series(order_lines, lookup).groupBy(*LANE).agg(by_day.alias("series"))
+
+    def shifts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            found = []
+            for region_a, region_b, days, weights in part.itertuples(index=False):
+                weights = [int(w) for w in weights]
+                edges = [0, *level_starts(weights, min_days, k), len(weights)]
+                means = [sum(weights[a:b]) / (b - a) for a, b in zip(edges, edges[1:])]
+                found += [
+                    (region_a, region_b, days[start], old, new) for start, old, new in zip(edges[1:], means, means[1:])
+                ]
+            yield pd.DataFrame(found, columns=[*LANE, "day", "old_level", "new_level"])
+
+    return lanes.select(*LANE, "series.day", "series.weight").mapInPandas(
         shifts, "region_a string, region_b string, day date, old_level double, new_level double"
     )
