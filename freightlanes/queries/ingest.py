@@ -21,7 +21,6 @@ from freightlanes.session import scratch_path
 from freightlanes.sources import daily_weights, results, stored, text
 from freightlanes.sources.ingest import read_ingested, write_ingested
 from freightlanes.sources.tables import load_dataset, read_table, spread, table_path
-from freightlanes.streaming import versions
 
 
 def _order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -98,10 +97,12 @@ def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retry_unknown_location_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Set orders aside, retry them, and return those that were recovered, from the stored table."""
-    table = scratch_path(spark, "set-aside")
-    stored.retry_set_aside(_order_lines(spark, root), read_table(spark, root, "location_changes"), table)
-    return versions.latest(spark, table).where("recovered_at IS NOT NULL").drop("line", "file_time")
+    """Route and store all landed orders, and return those that had to wait for a region."""
+    table = scratch_path(spark, "orders-over-time")
+    stored.route_orders(_order_lines(spark, root), read_table(spark, root, "location_changes"), table)
+    return stored.routed_orders(spark, table).where("routed_at > file_time").selectExpr(
+        "file_path", "line_no", "routed_at AS recovered_at", "origin_region", "dest_region"
+    )
 
 
 def summary_job(spark: SparkSession, root: str) -> DataFrame:

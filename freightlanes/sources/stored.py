@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlanes.operators.history import CHANGE_COLUMNS, changes_in_force, orders_set_aside, region_history
+from freightlanes.operators.history import CHANGE_COLUMNS, changes_in_force, orders_over_time, region_history
 from freightlanes.operators.lookup import location_lookup
 from freightlanes.schema import ORDER_LINES
 from freightlanes.streaming import versions
@@ -38,18 +38,29 @@ def stored_history(spark: SparkSession, root: str) -> DataFrame:
     return versions.latest(spark, f"{root}/periods")
 
 
-def retry_set_aside(order_lines: DataFrame, changes: DataFrame, root: str) -> None:
-    """Try new order lines, and those still waiting from earlier runs, against the dated ``changes``.
+def route_orders(order_lines: DataFrame, changes: DataFrame, root: str) -> None:
+    """Route new order lines, and retry those still waiting from earlier runs, by the dated ``changes`` of regions.
 
-    The table holds every order that was set aside, once: recovered ones with ``recovered_at`` and their regions, which
-    stay as they are, and waiting ones with NULL there."""
+    Orders whose ends both have a region join the stored routed orders, each once, and stay as they are.  The other good
+    lines are set aside until a later run.  A run that stopped half-way may be repeated: what it had routed is known."""
+    spark = order_lines.sparkSession
     columns, key = ORDER_LINES.fieldNames(), ["file_path", "line_no"]
-    stored = versions.latest(order_lines.sparkSession, root)
-    lines = order_lines.select(*columns)
-    if stored is None:
-        versions.write_next(orders_set_aside(lines, changes), root)
-        return
-    recovered = stored.where(F.col("recovered_at").isNotNull())
-    waiting = stored.where(F.col("recovered_at").isNull()).select(*columns)
-    fresh = lines.join(stored.select(*key), key, "left_anti").select(*columns)
-    versions.write_next(orders_set_aside(fresh.unionByName(waiting), changes).unionByName(recovered), root)
+    lines, waiting = order_lines.select(*columns), versions.latest(spark, f"{root}/set-aside")
+    if waiting is not None:
+        lines = lines.join(waiting.select(*key), key, "left_anti").select(*columns).unionByName(waiting)
+    routed = versions.every(spark, f"{root}/routed")
+    if routed is not None:
+        lines = lines.join(routed.select(*key), key, "left_anti").select(*columns)
+    orders = orders_over_time(lines, changes)
+    versions.write_next(orders.where(F.col("routed_at").isNotNull()).drop("line"), f"{root}/routed")
+    versions.write_next(orders.where(F.col("routed_at").isNull()).select(*columns), f"{root}/set-aside")
+
+
+def routed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The stored routed orders; those that had to wait have a ``routed_at`` after their ``file_time``."""
+    return versions.every(spark, f"{root}/routed")
+
+
+def orders_set_aside(spark: SparkSession, root: str) -> DataFrame:
+    """The stored lines of orders that still wait for a region."""
+    return versions.latest(spark, f"{root}/set-aside")

@@ -2,9 +2,12 @@
 
 import datetime
 
+from freightlanes.operators.history import orders_over_time
 from freightlanes.operators.trends import lane_weight_jumps
 from freightlanes.schema import LOCATION_CHANGES, LOCATIONS, ORDER_LINES
-from freightlanes.sources.stored import retry_set_aside, stored_history, update_history, upsert_lookup
+from freightlanes.sources.stored import (
+    orders_set_aside, route_orders, routed_orders, stored_history, update_history, upsert_lookup,
+)
 from freightlanes.streaming import versions
 from tests.fixtures import S, golden, order_line
 
@@ -34,18 +37,38 @@ def test_history_takes_changes_recorded_late(spark, scratch):
 
 
 def test_orders_wait_until_both_ends_have_a_region(spark, scratch):
-    rows = [("f", i, order_line("l1", end, 1, [], [S]), day(2)) for i, end in enumerate(("l2", "l2", "l1", "l9"))]
+    ends = ("l2", "l2", "l1", "l9")
+    rows = [("f", i, order_line("l1", end, 1, ["cold"], [S]), day(2)) for i, end in enumerate(ends)]
+    rows.append(("f", 4, "bad line", day(2)))
     lines = spark.createDataFrame(rows, ORDER_LINES)
     known = [(1, "l1", "aa", day(1))]
     opened = known + [(2, "l2", "bb", day(5))]
-    outcomes = []
-    for changes in (known, opened, opened):
-        retry_set_aside(lines, spark.createDataFrame(changes, LOCATION_CHANGES), scratch)
-        stored = versions.latest(spark, scratch).select("line_no", "recovered_at", "dest_region").collect()
-        outcomes.append(sorted(map(tuple, stored), key=lambda r: r[0]))
-    waiting = [(n, None, None) for n in (0, 1, 3)]
-    recovered = [(0, day(5), "bb"), (1, day(5), "bb"), (3, None, None)]
-    assert outcomes == [waiting, recovered, recovered]
+    renamed = opened + [(3, "l2", "cc", day(5)), (4, "l9", "dd", day(1))]
+    at_once, later = [(2, day(2), "aa")], [(0, day(5), "bb"), (1, day(5), "bb")]
+    outcomes = [
+        (known, at_once, [0, 1, 3]),
+        (opened, later + at_once, [3]),
+        (opened, later + at_once, [3]),
+        # Orders that are routed stay as they are; l9 had a region all along, but that was recorded late.
+        (renamed, later + at_once + [(3, day(2), "dd")], []),
+    ]
+    for changes, routed, waiting in outcomes:
+        route_orders(lines, spark.createDataFrame(changes, LOCATION_CHANGES), scratch)
+        found = routed_orders(spark, scratch).select("line_no", "routed_at", "dest_region").collect()
+        assert sorted(map(tuple, found)) == routed
+        assert sorted(r.line_no for r in orders_set_aside(spark, scratch).collect()) == waiting
+    order = routed_orders(spark, scratch).where("line_no = 0").first()
+    assert (order.origin, order.requirements, order.packages[0].weight) == ("l1", ["cold"], 1)
+
+
+def test_a_stopped_run_routes_no_order_twice(spark, scratch):
+    lines = spark.createDataFrame([("f", 0, order_line("l1", "l1", 1, [], [S]), day(2))], ORDER_LINES)
+    changes = spark.createDataFrame([(1, "l1", "aa", day(1))], LOCATION_CHANGES)
+    # The first run stores its routed orders and ends before it stores the waiting ones.
+    versions.write_next(orders_over_time(lines, changes).drop("line"), f"{scratch}/routed")
+    for _ in range(2):
+        route_orders(lines, changes, scratch)
+    assert routed_orders(spark, scratch).count() == 1 and orders_set_aside(spark, scratch).isEmpty()
 
 
 def test_a_jump_must_exceed_three_deviations(spark):
