@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightlanes.functions.lines import format_order_line, unwritable_reason
-from freightlanes.schema import ORDER_COLUMNS, Dataset
-from freightlanes.session import matching_paths
+from freightlanes.schema import DEFAULT_BROADCAST_MAX_ROWS, ORDER_COLUMNS, Dataset
+from freightlanes.session import checkpointed, matching_paths, scratch_path
 
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
 
@@ -26,33 +26,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``file_path, line_no, line, file_time``; ``file_time`` is the file's
     modification time.
 
-    Numbering is two-level, so no task holds more than one file split:
-    lines are numbered within their split (one window group per split),
-    and each split's offset is the number of lines in the earlier splits
-    of its file (a prefix sum over one row per split)."""
-    raw = spark.read.schema(_TEXT).text(path, lineSep="\n").select(
+    The lines are stored once with their place in the scan, below the session's checkpoint folder.  Two scans may split
+    files differently, for example when executors have come or gone, so the places are not taken again.  A line's number
+    is its distance from the first line of its split, plus the lines in the earlier splits of the file; splits are few,
+    one per 128 MB by default, so lines are neither sorted nor shuffled."""
+    scanned = spark.read.schema(_TEXT).text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.monotonically_increasing_id().alias("_place"),
     )
-    in_split = Window.partitionBy("file_path", "_block").orderBy("_pos")
-    local = raw.withColumn("_i", F.row_number().over(in_split) - 1)
-    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
+    stored = scratch_path(spark, "lines")
+    scanned.write.parquet(stored)
+    placed = spark.read.schema(scanned.schema).parquet(stored)
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        placed.groupBy("file_path", "_block")
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select("file_path", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
     )
-    offsets = (
-        local.groupBy("file_path", "_block")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-        .drop("_n")
-    )
-    return local.join(offsets, ["file_path", "_block"]).select(
-        "file_path",
-        (F.col("_offset") + F.col("_i")).cast("bigint").alias("line_no"),
-        "line",
-        "file_time",
+    splits = checkpointed(splits)
+    if splits.count() <= DEFAULT_BROADCAST_MAX_ROWS:
+        splits = F.broadcast(splits)
+    return placed.join(splits, ["file_path", "_block"]).select(
+        "file_path", (F.col("_place") + F.col("_shift")).alias("line_no"), "line", "file_time"
     )
 
 

@@ -2,6 +2,7 @@
 
 
 from freightlanes.sources.text import read_lines, read_locations
+from tests.helpers import plan_text
 
 
 def test_line_numbers_follow_file_order_under_splits(spark, scratch):
@@ -14,11 +15,21 @@ def test_line_numbers_follow_file_order_under_splits(spark, scratch):
         assert spark.read.text(path).rdd.getNumPartitions() > 4
         df = read_lines(spark, path)
         got = sorted((r.line_no, r.line) for r in df.collect())
+        assert "Exchange hashpartitioning" not in plan_text(df, "simple") and "Sort" not in plan_text(df, "simple")
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == list(enumerate(lines))
 
 
+def test_small_files_of_one_task_are_numbered_apart(spark, scratch):
+    for name, n in (("orders-a", 3), ("orders-b", 1), ("orders-c", 0), ("orders-d", 5)):
+        with open(f"{scratch}/{name}", "w") as f:
+            f.writelines(f"{name} {i}\n" for i in range(n))
+    got = read_lines(spark, f"{scratch}/orders-*").collect()
+    assert len(got) == 9
+    assert all(r.line == f"{r.file_path.rsplit('/', 1)[1]} {r.line_no}" for r in got)
+
+
 def test_locations_without_region_field(spark, scratch):
     path = f"{scratch}/locations"
     spark.createDataFrame([("la1\taa",), ("lb1",), ("lc1\t",)], "value string").coalesce(1).write.text(path)
