@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlanes.functions.orders import PACKAGE_KINDS, kind_count, order_volume, order_weight, package_count
@@ -32,6 +32,11 @@ NUMERIC_FEATURES = ["n_packages", "log_weight", "log_volume", "is_intra"] + [
 ]
 
 
+def region_key(region: str) -> Column:
+    """A category for each region and one for none.  It is never empty, which MLlib refuses, also where the region is."""
+    return F.coalesce(F.concat(F.lit("region "), F.col(region)), F.lit("none"))
+
+
 def order_features(ds: Dataset) -> DataFrame:
     """Routed orders with the numeric and categorical classifier inputs."""
     orders = ds.shipments.select(
@@ -44,8 +49,8 @@ def order_features(ds: Dataset) -> DataFrame:
     routed = attach_regions(orders, ds.lookup)
     return routed.select(
         "*",
-        F.coalesce(F.col("origin_region"), F.lit("?")).alias("origin_key"),
-        F.coalesce(F.col("dest_region"), F.lit("?")).alias("dest_key"),
+        region_key("origin_region").alias("origin_key"),
+        region_key("dest_region").alias("dest_key"),
         F.coalesce(F.col("origin_region") == F.col("dest_region"), F.lit(False))
         .cast("double")
         .alias("is_intra"),
