@@ -94,6 +94,19 @@ def test_search_with_a_zero_query_and_a_small_group(spark):
     assert vector_search.needed(np.array([[5.0, 0.0]]), pivots, radius, within).tolist() == [True, False]
 
 
+@pytest.mark.parametrize("scale", [1, 10**4, 10**8])  # each needs a wider type
+def test_search_in_many_blocks_meets_every_query_in_bounded_tasks(spark, monkeypatch, scale):
+    for name, size in {"VECTORS_PER_GROUP": 60, "VECTORS_PER_BLOCK": 16, "BLOCKS_PER_TASK": 3, "QUERIES_PER_BATCH": 8, "QUERIES_PER_TASK": 20}.items():
+        monkeypatch.setattr(vector_search, name, size)
+    vectors = np.random.default_rng(3).integers(-3, 4, (400, 6)) * scale  # few values, so many ties
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.top_k(frame, frame.where("vec_id % 5 = 0"), k=4, scale=1).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+    products = vectors @ vectors.T
+    assert found == {q: sorted((-int(products[q, i]), i) for i in range(400) if i != q)[:4] for q in range(0, 400, 5)}
+
+
 def plain_simhash(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     shingles = [" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []
