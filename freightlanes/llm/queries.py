@@ -48,10 +48,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document and its place there, with 40 shards of nearly equal bytes."""
-    docs = _table(spark, folder, "documents")
+    placed = sharding.sharded(_table(spark, folder, "documents"), shards=40)
+    # Read from the placed rows, so that whole texts move to their shards.
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return sharding.sharded(docs.withColumn("text_crc32", crc), shards=40).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return placed.select(
+        "doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

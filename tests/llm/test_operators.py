@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from freightlanes.llm import (
-    conversations, mixing, packing, quality, secrets, sharding, simhash, toxicity, vector_join, vector_search,
+    conversations, mixing, packing, quality, queries, secrets, sharding, simhash, toxicity, vector_join, vector_search,
 )
 
 DOCS = "doc_id long, text string, source string, n_chars long, size string"  # `size` clashes with a column of some results
@@ -180,6 +180,16 @@ def test_shards_are_even_and_gapless_with_a_hot_text(spark):
     assert sharding.sharded(frame.limit(0)).count() == 0
 
 
+def test_sharding_moves_whole_texts(spark, scratch):
+    rows = [(i, t) for i, t in enumerate(["one", "two", None, ""])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.balanced_shards(spark, scratch)
+    assert {r["doc_id"]: r["text_crc32"] for r in found.collect()} == {i: zlib.crc32((t or "").encode()) for i, t in rows}
+    # The checksum is taken behind the exchange, from the text in its shard.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("crc32(") < plan.index("Window [")
+
+
 def test_only_conversations_without_a_continuation_are_rendered(spark):
     # Made-up chat turns.
     chats = {1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 3: ["hi", "bye"], 4: ["hi", "hello", "bye"], 5: [None, "<|im_end|>"]}
