@@ -161,9 +161,14 @@ def requirement_flows(shipments: DataFrame) -> DataFrame:
 def repeated_orders(shipments: DataFrame) -> DataFrame:
     """Orders occurring more than once as identical rows, with the number of
     copies.  Grouping uses whole-value equality of the nested columns, with
-    NULL matching NULL."""
+    NULL matching NULL.
+
+    Hashes are counted first, so that tasks hold whole rows only of orders whose hash repeats."""
+    hashed = shipments.select(*ORDER_COLUMNS, F.xxhash64(*ORDER_COLUMNS).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
     return (
-        shipments.groupBy(*ORDER_COLUMNS)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*ORDER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
