@@ -3,8 +3,8 @@
 Patterns give candidates.  How many owners each value occurs with, over the whole corpus,
 then separates the two: an example from a manual is copied widely, while a real credential
 stays with its owner, however often that owner repeats it.  Where no owner is known,
-repositories are counted instead.  Copies of one text count once, so a leaked file stays a leak
-however often it is copied.
+repositories are counted instead.  Owners count as far as each of them can have a text of its own,
+so a leaked file stays a leak however often it is copied, and no owner of a copied text is overlooked.
 
 Texts never leave their place on the way; only places and hashes of candidates do.
 """
@@ -32,6 +32,8 @@ BASE = ("assign", "access", "hex")
 MAX_OWNERS = 2
 MAX_REPOSITORIES = 10
 MASK = "[SECRET]"
+#: So many texts or owners of a value are enough to tell.
+_ENOUGH = max(MAX_OWNERS, MAX_REPOSITORIES) + 1
 #: Long texts are cut at places by pieces of so many characters.
 _PIECE = 1000
 
@@ -63,6 +65,57 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _more_pairs(links: Column, most: Column) -> Column:
+    """Whether there are more than ``most`` links between a text (``digest``) and a ``holder`` of which no two share either.
+
+    There are not if ``most`` texts and holders together have a part in every link (König's theorem).  Each step of the
+    search takes the first link left, and drops all links of its text or all of its holder."""
+
+    def left(rest: Column) -> Column:
+        first = F.get(rest, 0)
+        return F.array(
+            F.filter(rest, lambda link: link["digest"] != first["digest"]), F.filter(rest, lambda link: link["holder"] != first["holder"])
+        )
+
+    tries = F.aggregate(F.sequence(F.lit(1), most), F.array(links), lambda found, _: F.flatten(F.transform(found, left)))
+    return ~F.exists(tries, lambda rest: F.size(rest) == 0)
+
+
+def _first(rows: DataFrame, key: list[str], order: list[str], most: int) -> DataFrame:
+    """At most ``most`` rows of each key, which leave each task as no more than that."""
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_number", number).where(F.col("_number") <= most).drop("_number")
+
+
+def _examples(found: DataFrame, placed: DataFrame) -> DataFrame:
+    """The values with more owners, or repositories of texts without a known owner, than a live one has.
+
+    Each owner counts with a different text.  ``_ENOUGH`` owners of a text and ``_ENOUGH`` texts of an owner decide as all
+    of them would: one of so many is always free.  If a value still has more links than ``_ENOUGH`` times the pairs that
+    a live one may have, it has more such pairs, so the links beyond that number are not needed either."""
+    known = F.col("owner").isNotNull()
+    holders = found.where(F.size("matches") > 0).select(
+        "digest", (~known).alias("unowned"), F.when(known, F.col("owner").cast("string")).otherwise(F.col("repository").cast("string")).alias("holder")
+    )
+    holders = _first(holders.where(F.col("holder").isNotNull()).distinct(), ["digest"], ["unowned", "holder"], _ENOUGH)
+    owned = F.min("unowned").over(Window.partitionBy("digest"))
+    holders = holders.withColumn("owned", owned).where(F.col("unowned") == F.col("owned")).drop("owned")  # a known owner counts alone
+    main = F.min("holder").over(Window.partitionBy("digest"))
+    holders = holders.withColumn("other", F.col("holder") != main)
+    links = placed.select("value", "digest").distinct().join(holders, "digest")
+    links = _first(links, ["value", "unowned", "holder"], ["other", "digest"], _ENOUGH)
+    links = _first(links, ["value", "unowned"], ["other", "digest", "holder"], _ENOUGH * (_ENOUGH - 1) + 1)
+    most = F.when(F.col("unowned"), MAX_REPOSITORIES).otherwise(MAX_OWNERS)
+    values = links.groupBy("value", "unowned").agg(
+        F.collect_list(F.struct("digest", "holder")).alias("links"),
+        F.count_distinct(F.when(~F.col("other"), F.col("holder"))).alias("pairs"),  # texts with different main holders
+    )
+    # The search is for the few values that simple counts don't decide.
+    many = (F.col("pairs") > most) | (F.size("links") > most * _ENOUGH)
+    spread = F.when(F.size("links") <= most, False).when(many, True).otherwise(_more_pairs(F.col("links"), most))
+    return values.where(spread).select("value").distinct()
+
+
 def _candidates(docs: DataFrame, id_col: Column, text: str, owner: str, repository: str) -> tuple[DataFrame, DataFrame]:
     """``(id, digest)`` of each row, and all candidates of each distinct text with ``live`` set where they look live.
 
@@ -76,18 +129,13 @@ def _candidates(docs: DataFrame, id_col: Column, text: str, owner: str, reposito
         ),
         "candidates",
     )
-    matches = found.select("digest", "owner", "repository", F.explode(F.flatten("matches")).alias("m")).select("digest", "owner", "repository", "m.*")
-    per_text = matches.groupBy("digest", "rank", "kind", "number", "gap", "size", "value_size", "value", "fits").agg(
-        F.min("owner").alias("owner"), F.min("repository").alias("repository"), F.count(F.lit(1)).alias("copies")
-    )
+    matches = found.select("digest", F.explode(F.flatten("matches")).alias("m")).select("digest", "m.*")
+    per_text = matches.groupBy("digest", "rank", "kind", "number", "gap", "size", "value_size", "value", "fits").agg(F.count(F.lit(1)).alias("copies"))
     upto = Window.partitionBy("digest", "rank").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = per_text.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto).cast("int")).where("fits")
     placed = stored(placed.withColumn("start", F.col("end") - F.col("size")).drop("gap", "size", "number", "fits"), "placed")
-    unowned = F.when(F.col("owner").isNull(), F.col("repository"))
-    spread = placed.groupBy("value").agg(
-        F.countDistinct("owner").alias("owners"), F.countDistinct(unowned).alias("repositories"), F.count(F.lit(1)).alias("rows")
-    )
-    specific = spread.where((F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES))
+    values = placed.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    specific = values.join(_examples(found, placed), "value", "left_anti")
     live = stored(specific.select("value", "rows", F.lit(True).alias("live")), "live-values")
     return found.select("id", "digest"), attach(placed, live, "value", "rows", "left")
 
@@ -100,9 +148,10 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text: str = "text", owner: str
     kinds, those can be long random-looking strings.  Both are arrays of ``(start, rank, end, kind)``, in order;
     places count code points, and ends are exclusive.
 
-    A text that several rows have counts once, for the smallest of their owners and repositories.  A null owner or repository counts
-    as none, so it never makes a value an example.  Null and empty texts have no spans.  Spans depend on
-    a row's own text alone, so rows with a null or repeated id have theirs like any other.
+    A text that several rows have counts for one of their owners only, but for whichever makes the most owners; if none is
+    known, the same holds for their repositories.  A null owner or repository counts as none, so it never makes a value an
+    example.  Null and empty texts have no spans.  Spans depend on a row's own text alone, so rows with a null or repeated
+    id have theirs like any other.
     """
     rows, candidates = _candidates(docs, F.col(id_col), text, owner, repository)
     span = F.struct("start", "rank", "end", "kind")

@@ -3,6 +3,7 @@
 All texts, credentials and chat turns here are made up for the tests.
 """
 
+import itertools
 import os
 import random
 import re
@@ -222,6 +223,29 @@ def test_a_secret_that_one_owner_repeats_stays_live(spark):
     assert {r["doc_id"] for r in found if r["live"]} == set(range(30))
 
 
+def test_every_owner_of_a_copied_text_counts_with_a_text_of_its_own(spark):
+    # Made-up credentials.  The first is in three texts that source `a` has too, the second in copies of two texts only.
+    example, leak, none = "token = q1w2e3r4t5y6u7i8", "token = z9x8c7v6b5n4m3k2", "token = p0o9i8u7y6t5r4e3"
+    rows = [(f"{example} in {i}", source) for i, source in enumerate("abc")] + [(f"{example} in {i}", "a") for i in range(3)]
+    rows += [(f"{leak} in {i % 2}", source) for i, source in enumerate("abcdefgh")]
+    rows += [(f"{none} in {i % 10}", None) for i in range(40)]
+    found = secrets.scan(docs(spark, *zip(*rows))).collect()
+    assert {r["doc_id"] for r in found if r["live"]} == set(range(6, len(rows)))
+
+
+def test_pairs_of_texts_and_owners_match_trying_all(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(300):
+        links = sorted({(rng.choice("abcd"), rng.choice("wxyz")) for _ in range(rng.randrange(1, 9))})
+        chosen = (some for n in range(5) for some in itertools.combinations(links, n))
+        best = max(len(some) for some in chosen if len({t for t, _ in some}) == len({h for _, h in some}) == len(some))
+        rows += [(links, most, best > most) for most in range(1, 5)]
+    frame = spark.createDataFrame(rows, "links array<struct<digest:string,holder:string>>, most int, more boolean")
+    found = frame.withColumn("found", secrets._more_pairs(F.col("links"), F.col("most")))
+    assert found.where("found != more or found is null").collect() == []
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     sources = [rng.choice(["a", "a", "a", "b", None]) for _ in range(200)]
