@@ -81,6 +81,22 @@ def test_item_sets_match_counting_every_subset(spark):
     assert tag_kind_sets(empty).collect() == tag_kind_sets(empty.limit(0)).collect() == []
 
 
+def test_item_sets_read_each_order_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(order):
+        read.add(1)
+        return order
+
+    orders = [("a", "b", 1, ["cold", "late"], [S])] * 500 + [("a", "b", 1, ["dry"], [L])] * 100
+    found = tag_kind_sets(spark.createDataFrame(spark.sparkContext.parallelize(orders, 3).map(counted), ORDERS)).collect()
+    assert {(*r["items"], r.n_orders) for r in found} == {
+        ("kind:S", "tag:cold", 500), ("kind:S", "tag:late", 500), ("tag:cold", "tag:late", 500),
+        ("kind:S", "tag:cold", "tag:late", 500), ("kind:L", "tag:dry", 100),
+    }
+    assert read.value == 600
+
+
 def test_quantiles_come_from_stored_days(spark, scratch):
     rng = random.Random(9)
     lookup = golden(spark).lookup
