@@ -19,6 +19,7 @@ and an order can compute its location codes without a join.
 from __future__ import annotations
 
 from math import gcd
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +41,11 @@ def code_of(ident: Column, length: int, seed: int, tag: str) -> Column:
     space = 26**length
     a = _multiplier(seed + len(tag), space)
     b = (seed * 7919 + len(tag) * 104729) % space
-    value = F.pmod(ident.cast("decimal(38,0)") * F.lit(a) + F.lit(b), F.lit(space)).cast("bigint")
-    digits = F.transform(
-        F.sequence(F.lit(length - 1), F.lit(0), F.lit(-1)),
-        lambda i: F.pmod(F.floor(value / F.pow(F.lit(26), i)), F.lit(26)),
-    )
-    return F.array_join(F.transform(digits, lambda d: F.char(F.lit(97) + d)), "")
+    # Up to this size the product fits a bigint, which is much faster than a decimal.
+    number = F.pmod(ident, F.lit(space)) if a * space + b < 2**63 else ident.cast("decimal(38,0)")
+    value = F.pmod(number * F.lit(a) + F.lit(b), F.lit(space)).cast("bigint")
+    digits = F.lpad(F.conv(value.cast("string"), 10, 26), length, "0")
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOP", ascii_lowercase)
 
 
 def code_length(count: int, shortest: int) -> int:
@@ -104,13 +104,11 @@ def generate_orders(
         ]
     )
     count = (F.floor(uniform(seed, "n_packages", i) * 4) + 1).cast("int")
-    packages = F.transform(
-        F.sequence(F.lit(1), count),
-        lambda k: F.element_at(
-            kinds,
-            (F.floor(uniform(seed, "kind", F.concat_ws("/", i.cast("string"), k.cast("string"))) * 4) + 1).cast("int"),
-        ),
-    )
+    every = [
+        F.element_at(kinds, (F.floor(uniform(seed, "kind", F.concat_ws("/", i.cast("string"), F.lit(str(k)))) * 4) + 1).cast("int"))
+        for k in range(1, 5)
+    ]
+    packages = F.slice(F.array(*every), F.lit(1), count)
     return ids.select(
         location("origin").alias("origin"),
         location("destination").alias("destination"),

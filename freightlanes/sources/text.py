@@ -10,7 +10,7 @@ file, so they follow the file's line order under any split size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,12 +97,13 @@ def location_lines(locations: DataFrame) -> DataFrame:
     return locations.select(line.alias("line"))
 
 
-def order_lines_of(shipments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def order_lines_of(shipments: DataFrame, rejected: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """``(lines, rejects)``: one text line per writable order, and the orders
     that cannot be written (NULL duration, no packages, a NULL package
-    field) with the reason."""
+    field) with the reason.  Writing the lines gives ``rejected`` the number of rejects as ``n``."""
     checked = shipments.withColumn("reason", unwritable_reason())
-    lines = checked.where(F.col("reason").isNull()).select(format_order_line().alias("line"))
+    counted = checked if rejected is None else checked.observe(rejected, F.count("reason").alias("n"))
+    lines = counted.where(F.col("reason").isNull()).select(format_order_line().alias("line"))
     rejects = checked.where(F.col("reason").isNotNull()).select(*ORDER_COLUMNS, "reason")
     return lines, rejects
 
@@ -116,7 +117,8 @@ def export_dataset(ds: Dataset, root: str) -> DataFrame:
     spark = ds.shipments.sparkSession
     if taken := matching_paths(spark, f"{base}/*"):
         raise FileExistsError(f"{root} already holds {taken[0]}")
-    orders, rejects = order_lines_of(ds.shipments)
+    rejected = Observation()
+    orders, rejects = order_lines_of(ds.shipments, rejected)
     parts = {
         "regions": region_lines(ds.regions),
         "locations": location_lines(ds.locations),
@@ -124,6 +126,8 @@ def export_dataset(ds: Dataset, root: str) -> DataFrame:
     }
     for name, lines in parts.items():
         lines.write.mode("errorifexists").text(f"{base}/{name}")
+    # Without rejects, the orders aren't computed a second time.
+    rejects = rejects if rejected.get["n"] else spark.createDataFrame([], rejects.schema)
     rejects.write.mode("errorifexists").parquet(f"{base}/rejects")
     written = None
     for name in parts:

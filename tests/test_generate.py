@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from freightlanes.functions.hashing import uniform
-from freightlanes.operators.generate import generate_dataset, generate_orders
+from freightlanes.operators.generate import _multiplier, code_of, generate_dataset, generate_orders
 from tests.helpers import assert_same_rows
 
 
@@ -27,3 +27,13 @@ def test_same_seed_same_rows_under_any_partitioning(spark):
     a = generate_orders(spark, 3000, 500, seed=11, partitions=2)
     b = generate_orders(spark, 3000, 500, seed=11, partitions=9)
     assert_same_rows(a.collect(), b.collect())
+
+
+def test_codes_follow_the_formula_at_any_length(spark):
+    ids = [0, 1, 675, 676, 2**31, 2**40 + 7]
+    rows = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    for length in (2, 6, 9, 10):
+        space = 26**length
+        a, b = _multiplier(42 + len("region"), space), (42 * 7919 + len("region") * 104729) % space
+        expected = {i: "".join(chr(97 + (a * i + b) % space // 26**k % 26) for k in reversed(range(length))) for i in ids}
+        assert dict(rows.select("id", code_of(F.col("id"), length, 42, "region")).collect()) == expected

@@ -1,7 +1,7 @@
 """The text format: line numbers under file splits, and relation readers."""
 
-
-from freightlanes.sources.text import read_lines, read_locations
+from freightlanes.schema import LOCATIONS, ORDERS, REGIONS, Dataset
+from freightlanes.sources.text import export_dataset, read_lines, read_locations
 from tests.helpers import plan_text
 
 
@@ -50,3 +50,22 @@ def test_order_parts_in_files_and_folders(spark, scratch):
     ds = read_text_dataset(spark, base)
     assert ds.order_lines.count() == 3
     assert sorted(r.origin for r in ds.shipments.collect()) == ["la1", "lb1"]
+
+
+def test_export_computes_orders_once_unless_some_are_rejected(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(order):
+        computed.add(1)
+        return order
+
+    good, bad = ("la1", "lb1", 2, [], [(1, 1, 1, 4)]), ("la1", "lb1", None, [], [(1, 1, 1, 4)])
+    for name, orders, rejected in (("good", [good] * 30, 0), ("mixed", [good, bad], 1)):
+        computed.value = 0
+        shipments = spark.createDataFrame(spark.sparkContext.parallelize(orders, 2).map(counted), ORDERS)
+        ds = Dataset(spark.createDataFrame([], REGIONS), spark.createDataFrame([], LOCATIONS), shipments)
+        export_dataset(ds, f"{scratch}/{name}")
+        assert spark.read.text(f"{scratch}/{name}/orders").count() == len(orders) - rejected
+        rejects = spark.read.parquet(f"{scratch}/{name}/rejects")
+        assert [r.reason for r in rejects.collect()] == ["null_duration"] * rejected
+        assert computed.value == len(orders) * (1 + rejected)
